@@ -1,0 +1,76 @@
+"""A keyed current-state table on shared storage with atomic versions.
+
+Each upsert writes the whole next state of the table as a new version
+folder ``v=<n>`` and publishes it by creating ``_COMMITTED`` inside it last;
+readers take the highest committed version. A batch is applied all or
+nothing, and replaying batch ``n`` recomputes version ``n`` from version
+``n - 1``, so a replay leaves the same table. Where a transactional table
+format or a database with ``MERGE`` is available, the same merge DataFrame
+can be written there instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions of ``table`` whose commit marker exists, ascending."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_state(spark: SparkSession, table: str, schema: StructType, version: int | None = None) -> DataFrame:
+    """The table at ``version`` (default: latest committed); empty if none."""
+    versions = committed_versions(spark, table)
+    if version is None:
+        version = versions[-1] if versions else None
+    elif version not in versions:
+        version = max([v for v in versions if v < version], default=None)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/v={version}")
+
+
+def apply_batch(spark: SparkSession, table: str, schema: StructType, batch_id: int,
+                merge: Callable[[DataFrame], DataFrame], shards: int | None = None) -> int:
+    """Publish version ``batch_id + 1`` = ``merge(state before the batch)``.
+
+    Returns the version written. A batch whose version is already committed
+    is skipped, which makes replays after a failure harmless.
+    """
+    version = batch_id + 1
+    if version in committed_versions(spark, table):
+        return version
+    before = read_state(spark, table, schema, version - 1)
+    state = merge(before).select(*[f.name for f in schema.fields])
+    if shards:
+        state = state.repartition(shards)
+    path = f"{table}/v={version}"
+    state.write.mode("overwrite").parquet(path)
+    fs, _, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, _MARKER), True).close()
+    return version
+
+
+def seed(spark: SparkSession, table: str, rows: DataFrame, schema: StructType) -> int:
+    """Publish ``rows`` as version 0 of a new table."""
+    return apply_batch(spark, table, schema, -1, lambda _before: rows)
