@@ -22,7 +22,7 @@ def unquote_json_specials(text: Column) -> Column:
     Other values are already the quoted text or a number that reads back
     as the same double.
     """
-    return F.when(text.isin(*_QUOTED_SPECIALS), F.substring(text, 2, 1 << 20)).otherwise(text)
+    return F.when(text.isin(*_QUOTED_SPECIALS), F.regexp_extract(text, r'^"(.*)"$', 1)).otherwise(text)
 
 
 def json_number(text: Column) -> Column:

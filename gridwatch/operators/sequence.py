@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwatch.session import ensure_checkpoint_dir
+
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   out: str = "seq", partitions: int | None = None) -> DataFrame:
@@ -26,9 +28,13 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*keys, *order]
+    ensure_checkpoint_dir(spark)
+    # The row numbers are read twice (block sizes, then the join back), so
+    # they are materialised once: two separately planned evaluations could
+    # draw different range bounds and number rows differently.
     tagged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+              .withColumn("_row", F.monotonically_increasing_id())).checkpoint(eager=True)
     blocks = tagged.groupBy("_pid", *keys).agg(F.min("_row").alias("_first_row"),
                                                F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
