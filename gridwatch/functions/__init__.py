@@ -3,11 +3,11 @@
 from gridwatch.functions.times import (
     parse_day_first, second_floor, day_label, millis_to_timestamp, epoch_seconds_floor)
 from gridwatch.functions.values import json_number, unquote_json_specials, decimal_text_value
-from gridwatch.functions.text import double_text
+from gridwatch.functions.text import with_double_text
 from gridwatch.functions.ordering import seconds_then_long
 
 __all__ = [
     "parse_day_first", "second_floor", "day_label", "millis_to_timestamp",
     "epoch_seconds_floor", "json_number", "unquote_json_specials",
-    "decimal_text_value", "double_text", "seconds_then_long",
+    "decimal_text_value", "with_double_text", "seconds_then_long",
 ]

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch import schemas
-from gridwatch.functions import (
-    double_text, json_number, parse_day_first, second_floor, unquote_json_specials)
+from gridwatch.functions import json_number, parse_day_first, second_floor, unquote_json_specials
 
 #: Tags that name a series: tenant (source) and device (stream).
 TENANT_TAG, DEVICE_TAG = "tenant_id", "device_id"
@@ -152,7 +151,3 @@ def raw_archive_rows(readings_with_text: DataFrame) -> DataFrame:
         F.date_format(second_floor(F.col("arrived_at")), fmt).alias("insertion_time"),
         F.col("value_text").alias("stream_value"))
 
-
-def last_value_text(value: Column) -> Column:
-    """A reading's value as archive text (shortest round-trip form)."""
-    return double_text(value)

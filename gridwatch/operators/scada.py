@@ -187,8 +187,9 @@ def normalize_items(items: DataFrame, rules: DataFrame) -> DataFrame:
             .withColumn("reject_reason", reason))
 
 
-_READING_COLUMNS = ("message_id", "item_index", "dest_table", "site_id", "asset", "tag_name",
-                    F.col("v").alias("tag_value"), F.col("q").alias("quality"), "rec_date_time", "created_at")
+def _reading_columns() -> list:
+    return ["message_id", "item_index", "dest_table", "site_id", "asset", "tag_name",
+            F.col("v").alias("tag_value"), F.col("q").alias("quality"), "rec_date_time", "created_at"]
 
 
 def kept_readings(normalized: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -196,7 +197,7 @@ def kept_readings(normalized: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
 
     ``extra`` names further columns to carry along (``publish_time``, say).
     """
-    return normalized.where(F.col("reject_reason").isNull()).select(*_READING_COLUMNS, *extra)
+    return normalized.where(F.col("reject_reason").isNull()).select(*_reading_columns(), *extra)
 
 
 def item_rejects(normalized: DataFrame) -> DataFrame:

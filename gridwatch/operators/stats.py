@@ -217,15 +217,20 @@ def last_values(readings: DataFrame, keys: Sequence[str], order: Column, text: b
     With ``width`` None the result is per key over all time (a current-value
     table). ``text`` renders the value in shortest round-trip form.
     """
-    from gridwatch.functions import double_text
+    from gridwatch.functions import with_double_text
 
     group = list(keys)
     if width is not None:
         group.append(F.window(time, width).alias("window"))
     out = readings.groupBy(*group).agg(F.max_by(F.col(value), order).alias("_last"),
                                        F.max(time).alias("last_seen"))
-    last = double_text(F.col("_last")) if text else F.col("_last")
     cols = [*keys]
     if width is not None:
         cols.append(F.col("window.start").alias("ts"))
-    return out.select(*cols, last.alias("last_value"), "last_seen")
+    out = out.select(*cols, "_last", "last_seen")
+    if text:
+        out = with_double_text(out, "_last", "last_value")
+    else:
+        out = out.withColumnRenamed("_last", "last_value")
+    names = [*keys, *(["ts"] if width is not None else [])]
+    return out.select(*names, "last_value", "last_seen")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwatch.functions import double_text
+from gridwatch.functions import with_double_text
 from gridwatch.operators import records as R
 from gridwatch.operators import stats as S
 from gridwatch.plans.common import tables
@@ -65,8 +65,10 @@ def hierarchy_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged summaries as comma-separated text lines."""
     merged = merge_stats(spark, tables_dir)
+    for m in MEASURES[1:]:
+        merged = with_double_text(merged, m, f"{m}_text")
     parts = [F.col("key"), F.col("ts").cast("string"), F.col("ts_end").cast("string"), F.col("count").cast("string")]
-    parts += [double_text(F.col(m)) for m in MEASURES[1:]]
+    parts += [F.col(f"{m}_text") for m in MEASURES[1:]]
     return merged.select("key", F.concat_ws(", ", *parts).alias("line"))
 
 
