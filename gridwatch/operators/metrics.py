@@ -42,11 +42,22 @@ def decode_metric_log(log: DataFrame) -> DataFrame:
               .when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$"), _EMPTY)
               .otherwise(_MALFORMED))
     fields = F.transform_values(F.col("message.fields"), lambda _k, v: unquote_json_specials(v))
-    return (log.withColumn("message", parsed)
+    return (parse_once(log, parsed, "message")
             .withColumn("decode_status", status)
             .withColumn("message", F.col("message").withField("fields", fields)))
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    Filters on a projected column are pushed below the projection with the
+    expression substituted, so every later predicate on the decoded message
+    would parse the payload again. Producing the column from a one-element
+    generator keeps it an attribute that predicates cannot see through.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def accepted_messages(decoded: DataFrame) -> DataFrame:
     """Records whose payload decoded to a message object."""
     return decoded.where(F.col("decode_status") == _OK)

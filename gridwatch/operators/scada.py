@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridwatch import schemas
 from gridwatch.functions import decimal_text_value, millis_to_timestamp
+from gridwatch.operators.metrics import parse_once
 
 #: Text removed from topics before splitting them into site and table.
 GATEWAY_PREFIX = "gateway/"
@@ -34,18 +35,18 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     message and of its items are ignored.
     """
     parsed = F.from_json("payload", schemas.SCADA_PAYLOAD, {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    decoded = parsed.isNotNull() & parsed.getField(schemas.CORRUPT).isNull()
+    decoded = F.col("_parsed").isNotNull() & F.col("_parsed").getField(schemas.CORRUPT).isNull()
     # Only payloads the item schema rejects are parsed again, to tell an
     # object whose "data" is not an array from text that is not an object.
     envelope = F.from_json("payload", schemas.SCADA_ENVELOPE, {"columnNameOfCorruptRecord": schemas.CORRUPT})
     is_object = envelope.isNotNull() & envelope.getField(schemas.CORRUPT).isNull()
     topic = F.col("mqtt_topic")
     status = (F.when(topic.isNull() | (topic == ""), "no_topic")
-              .when(decoded, F.when(F.coalesce(F.size(parsed.getField("data")), F.lit(0)) > 0, _OK)
+              .when(decoded, F.when(F.coalesce(F.size(F.col("_parsed.data")), F.lit(0)) > 0, _OK)
                     .otherwise("no_data"))
               .when(is_object, "no_data")
               .otherwise("malformed"))
-    return (batches.withColumn("_parsed", parsed)
+    return (parse_once(batches, parsed, "_parsed")
             .withColumn("status", status)
             .withColumn("items", F.col("_parsed.data")).drop("_parsed"))
 

@@ -65,8 +65,7 @@ def hierarchy_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged summaries as comma-separated text lines."""
     merged = merge_stats(spark, tables_dir)
-    for m in MEASURES[1:]:
-        merged = with_double_text(merged, m, f"{m}_text")
+    merged = with_double_text(merged, {m: f"{m}_text" for m in MEASURES[1:]})
     parts = [F.col("key"), F.col("ts").cast("string"), F.col("ts_end").cast("string"), F.col("count").cast("string")]
     parts += [F.col(f"{m}_text") for m in MEASURES[1:]]
     return merged.select("key", F.concat_ws(", ", *parts).alias("line"))

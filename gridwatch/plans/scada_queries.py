@@ -16,10 +16,12 @@ from gridwatch.schemas import MEASURES
 def _decoded(spark: SparkSession, tables_dir: str, once: bool = False) -> DataFrame:
     batches = tables(spark, tables_dir, "scada_batches")[0]
     if once:
-        # Redeliveries repeat the whole row, so one row per message id keeps
-        # each delivered message once; the partial aggregate collapses
-        # copies on the map side before anything is shuffled.
-        batches = batches.dropDuplicates(["message_id"])
+        # Redeliveries repeat the whole row, so distinct rows keep each
+        # delivered message once. Grouping on all columns stays a hash
+        # aggregate (no per-row buffer), and the map-side partial aggregate
+        # collapses copies before anything is shuffled - also when one
+        # message is redelivered very many times.
+        batches = batches.distinct()
     return SC.decode_batches(batches)
 
 
