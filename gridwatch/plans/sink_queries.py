@@ -18,7 +18,7 @@ from gridwatch.plans import device_queries as DQ
 from gridwatch.plans import metric_queries as MQ
 from gridwatch.plans import scada_queries as SQ
 from gridwatch.plans.common import read_back, tables
-from gridwatch.session import ensure_utc, fresh_dir
+from gridwatch.session import ensure_checkpoint_dir, ensure_utc, fresh_dir
 from gridwatch.sinks import current_state
 from gridwatch.sinks.entities import entity_rows, write_entities
 from gridwatch.sinks.files import append_table, tiered_stats, windowed_text, write_by_day
@@ -143,12 +143,21 @@ def late_backfill_into(spark: SparkSession, tables_dir: str, target: str) -> Dat
     together (future readings excluded).
     """
     log = tables(spark, tables_dir, "metric_messages")[0]
-    readings = M.metric_readings(log).where(F.col("value").isNotNull() & (F.col("timeliness") != "future"))
-    windowed = readings.withColumn("_end_day", day_label(F.window("event_time", S.WINDOW_WIDTH).getField("end")))
-    days = windowed.where(F.col("timeliness") == "late").select("_end_day").distinct()
-    affected = windowed.join(days, "_end_day", "left_semi")
+    readings = (M.metric_readings(log).where(F.col("value").isNotNull() & (F.col("timeliness") != "future"))
+                .withColumn("_late", (F.col("timeliness") == "late").cast("int")))
     order = seconds_then_long(F.unix_seconds("event_time"), F.col("msg_offset"))
-    new = history_rows(S.window_stats(affected, ("source_key", "stream_name", "measurement"), order))
+    keys = ("source_key", "stream_name", "measurement")
+    # One aggregation over the log, flagging windows that hold late
+    # readings. The aggregates (far smaller than the log) are checkpointed
+    # once, so the log is read and parsed once for both uses below; the day
+    # list is tiny and the semi-join runs on aggregates.
+    ensure_checkpoint_dir(spark)
+    windows = (readings.groupBy(*keys, F.window("event_time", S.WINDOW_WIDTH).alias("w"))
+               .agg(*S.summary_aggs(F.col("value"), order), F.max("_late").alias("_late"))
+               .select(*keys, F.col("w.start").alias("ts"), F.col("w.end").alias("ts_end"), *schemas.MEASURES,
+                       "_late")).checkpoint(eager=True)
+    days = (windows.where(F.col("_late") == 1).select(day_label(F.col("ts_end")).alias("day")).distinct())
+    new = history_rows(windows).join(days, "day", "left_semi")
     write_by_day(new, target, mode="truncate")
     return read_history(spark, target)
 

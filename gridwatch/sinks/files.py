@@ -101,7 +101,9 @@ def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequenc
     Overwriting the batch's folder makes a replayed batch replace, not
     duplicate, its earlier attempt; readers see ``batch_id`` as a column.
     """
-    writer = df.write.format(fmt).mode("overwrite")
+    from gridwatch.sinks.keyed_log import cluster_for_write
+
+    writer = cluster_for_write(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{target}/batch_id={batch_id}")
