@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from gridwatch.functions import seconds_then_long
 from gridwatch.session import ensure_utc
-from gridwatch.sources import read_table
+from gridwatch.sources import read_table, spread_input
+
+
+#: Tables whose rows carry JSON payloads that every job parses.
+PAYLOAD_TABLES = ("metric_messages", "scada_batches")
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """Read stored tables; payload tables are spread for a parallel parse."""
     ensure_utc(spark)
-    return [read_table(spark, tables_dir, n) for n in names]
+    return [spread_input(read_table(spark, tables_dir, n)) if n in PAYLOAD_TABLES else read_table(spark, tables_dir, n)
+            for n in names]
 
 
 def reading_order():

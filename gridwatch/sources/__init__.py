@@ -1,6 +1,6 @@
 """Readers with declared schemas for tables, landed files and streams."""
 
-from gridwatch.sources.tables import read_table, table_path
+from gridwatch.sources.tables import read_table, spread_input, table_path
 from gridwatch.sources.streams import stream_table, stream_metric_log
 
-__all__ = ["read_table", "table_path", "stream_table", "stream_metric_log"]
+__all__ = ["read_table", "spread_input", "table_path", "stream_table", "stream_metric_log"]

@@ -14,6 +14,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a payload table over the cluster when it arrives in few splits.
+
+    Parsing JSON dominates the jobs over raw payloads. A table stored as a
+    handful of unsplittable files would otherwise be parsed by that many
+    tasks; below the session's parallelism the rows are redistributed
+    round-robin first. Inputs with enough splits (any large table) are left
+    as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema (no footer inference).
 
