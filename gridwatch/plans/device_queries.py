@@ -79,3 +79,12 @@ def stats_upsert_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_upsert_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert input from the per-point summaries of device records."""
     return R.hierarchy_stat_rows(point_stats(spark, tables_dir), keep_order_columns=True)
+
+
+def device_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point keys of device records too short to address the current-state table.
+
+    Keys need five dotted parts (client.plant.type.source.stream); shorter
+    ones are quarantined here instead of being upserted.
+    """
+    return R.hierarchy_rejects(point_stats(spark, tables_dir))

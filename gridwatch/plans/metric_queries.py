@@ -145,3 +145,17 @@ def source_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = msgs.select("msg_offset", "source_key", "stream_name", "arrived_at")
     seq = running_count(msgs, ["source_key"], ["arrived_at", "msg_offset"])
     return seq.select("msg_offset", "source_key", "stream_name", "seq")
+
+
+def metric_quarantine_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and quarantined log records per log partition and arrival hour.
+
+    A producer that starts sending empty or malformed payloads shows up as a
+    jump in its partition's quarantined share.
+    """
+    decoded = M.decode_metric_log(_log(spark, tables_dir))
+    status = F.col("decode_status")
+    return (decoded.groupBy("topic_part", F.date_trunc("hour", F.col("arrived_at")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(status == "ok", 1)).alias("accepted"),
+                 F.count(F.when(status == "empty", 1)).alias("empty"),
+                 F.count(F.when(status == "malformed", 1)).alias("malformed")))

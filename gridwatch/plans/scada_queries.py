@@ -125,3 +125,16 @@ def windowed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = readings.withColumn("_w", w)
     label = F.concat(F.lit("scada-"), F.date_format("_w.start", "HH:mm"), F.lit("-"), F.date_format("_w.end", "HH:mm"))
     return labelled.select(day_label(F.col("_w.start")).alias("day"), label.alias("window_label"), "line")
+
+
+def scada_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per site, destination table, reading day and quality code.
+
+    Each delivered message item counts once; watching the share of each
+    quality code per site and day shows plants whose sensors degrade.
+    """
+    readings = SC.with_event_timestamp(scada_readings(spark, tables_dir, once=True))
+    counted = (readings.where(F.col("event_time").isNotNull())
+               .groupBy("site_id", "dest_table", day_label(F.col("event_time")).alias("day"), "quality")
+               .agg(F.count(F.lit(1)).alias("readings")))
+    return counted.select("site_id", "dest_table", "day", "quality", "readings")
