@@ -1,7 +1,6 @@
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from gridwatch.functions import (decimal_text_value, json_number, parse_day_first, with_double_text,

@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from gridwatch.operators import metrics as M
 from helpers import message, metric_log
