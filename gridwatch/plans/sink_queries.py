@@ -167,6 +167,28 @@ def seed_history(spark: SparkSession, rows: DataFrame, target: str) -> None:
     write_by_day(rows.select(*HISTORY_COLUMNS), target, mode="append")
 
 
+def hierarchy_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged summaries split for the current-state table; short keys to a reject table."""
+    ensure_utc(spark)
+    run = fresh_dir(spark, "hierarchy-rows")
+    merged = DQ.merge_stats(spark, tables_dir)
+    append_table(R.hierarchy_rejects(merged), f"{run}/rejects")
+    rows = R.hierarchy_stat_rows(merged)
+    append_table(rows, f"{run}/rows")
+    return read_back(spark, rows.schema, f"{run}/rows", rows.columns)
+
+
+def device_upsert_into(spark: SparkSession, tables_dir: str, table: str, batch_id: int) -> DataFrame:
+    """Device-records job: point summaries upserted into the current-state table.
+
+    Point keys with fewer than five parts cannot address the table; they go
+    to ``<table>_rejects`` (replaced per batch) and are not written.
+    """
+    points = DQ.point_stats(spark, tables_dir)
+    R.hierarchy_rejects(points).write.mode("overwrite").parquet(f"{table}_rejects/batch_id={batch_id}")
+    return upsert_current_into(spark, R.hierarchy_stat_rows(points, keep_order_columns=True), table, batch_id)
+
+
 def upsert_current_into(spark: SparkSession, incoming: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Apply one upsert batch to the current-state table at ``table``."""
     version = current_state.apply_batch(spark, table, schemas.STATS_CURRENT, batch_id,
