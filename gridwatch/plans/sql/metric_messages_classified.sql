@@ -5,7 +5,7 @@ WITH src AS (
     FROM metric_messages
 ), msgs AS (
     SELECT msg_offset, arrived_at, doc, doc ->> 'timestamp' AS ts_text,
-           date_trunc('second', arrived_at::TIMESTAMP) AS now_ts
+           date_trunc('second', timezone('UTC', arrived_at)) AS now_ts
     FROM src WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
 ), timed AS (
     SELECT *, CASE WHEN regexp_full_match(ts_text, '\d{2}/\d{2}/\d{2}-\d{2}:\d{2}:\d{2}')
@@ -13,7 +13,7 @@ WITH src AS (
               END AS parsed
     FROM msgs
 )
-SELECT msg_offset, ts_text AS timestamp, arrived_at::TIMESTAMP AS arrived_at, now_ts AS now,
+SELECT msg_offset, ts_text AS timestamp, timezone('UTC', arrived_at) AS arrived_at, now_ts AS now,
        coalesce(doc ->> 'tags' ->> 'tenant_id', 'NA') AS source_key,
        coalesce(doc ->> 'tags' ->> 'device_id', 'NA') AS stream_name,
        coalesce(parsed, now_ts) AS event_time, parsed IS NULL AS time_defaulted,

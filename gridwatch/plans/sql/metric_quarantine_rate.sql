@@ -1,6 +1,6 @@
 -- Accepted, empty and malformed log records per partition and arrival hour.
 -- with: metric_ingest_rejects
-SELECT m.topic_part, date_trunc('hour', m.arrived_at::TIMESTAMP) AS hour, count(*) AS records,
+SELECT m.topic_part, date_trunc('hour', timezone('UTC', m.arrived_at)) AS hour, count(*) AS records,
        count(*) FILTER (WHERE r.reason IS NULL) AS accepted,
        count(*) FILTER (WHERE r.reason = 'empty') AS empty,
        count(*) FILTER (WHERE r.reason = 'malformed') AS malformed

@@ -7,7 +7,7 @@ WITH src AS (
 ), msgs AS (
     SELECT msg_offset, arrived_at, doc,
            doc ->> 'timestamp' AS ts_text,
-           date_trunc('second', arrived_at::TIMESTAMP) AS now_ts
+           date_trunc('second', timezone('UTC', arrived_at)) AS now_ts
     FROM src
     WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
 ), timed AS (
@@ -33,7 +33,7 @@ SELECT msg_offset,
        END AS value,
        coalesce(parsed, now_ts) AS event_time,
        parsed IS NULL AS time_defaulted,
-       arrived_at::TIMESTAMP AS arrived_at,
+       timezone('UTC', arrived_at) AS arrived_at,
        CAST(epoch(now_ts) - epoch(coalesce(parsed, now_ts)) AS BIGINT) AS drift,
        CASE WHEN epoch(now_ts) - epoch(coalesce(parsed, now_ts)) > 86400 THEN 'late'
             WHEN epoch(now_ts) - epoch(coalesce(parsed, now_ts)) < -86400 THEN 'future'

@@ -11,7 +11,7 @@ WITH ok AS (
            unnest(CAST(data AS JSON[])) AS el, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS idx
     FROM ok
 )
-SELECT message_id, idx::INTEGER AS item_index, mqtt_topic, publish_time::TIMESTAMP AS publish_time,
+SELECT message_id, idx::INTEGER AS item_index, mqtt_topic, timezone('UTC', publish_time) AS publish_time,
        coalesce(el ->> 't', '') AS t, coalesce(el ->> 'ta', '') AS ta,
        coalesce(el ->> 'q', '') AS q, coalesce(el ->> 'v', '') AS v
 FROM items
