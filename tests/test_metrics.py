@@ -10,7 +10,7 @@ def _readings(spark, payloads, arrived="2019-10-29 13:30:10"):
 
 
 def test_message_variations(spark):
-    # Payloads made up for the test, one per case of the message contract.
+    # Payloads made up for the test, one per variation of the message format.
     payloads = [
         message(),
         message(tags='{"tenant_id": "t1"}'),
