@@ -8,6 +8,7 @@ from gridwatch.sinks import current_state
 from gridwatch.sinks.files import write_by_day
 from helpers import ts
 
+# Keys, times and measures below are made up for the tests.
 KEYED = schemas.KEYED_STATS
 
 
