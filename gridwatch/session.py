@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -88,3 +89,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return sc.getCheckpointDir()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``.
+
+    A streaming query copies the session settings when it starts, and a
+    stateful one keeps its state partition count for its whole life, so
+    starting it inside this block fixes that count without changing the
+    session for anything else. ``None`` leaves the setting alone.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """A state partition count matched to the cluster: twice its task slots."""
+    return 2 * spark.sparkContext.defaultParallelism
