@@ -9,6 +9,7 @@ from gridwatch.functions import with_double_text
 from gridwatch.operators import records as R
 from gridwatch.operators import stats as S
 from gridwatch.plans.common import tables
+from gridwatch.session import ensure_checkpoint_dir
 from gridwatch.schemas import MEASURES
 
 #: Bounds that merge_stats_bounded stamps on its results (epoch ms):
@@ -53,8 +54,15 @@ def merge_stats_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_merge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored partials plus fresh point summaries, merged per key."""
-    return S.union_merge(_partials(spark, tables_dir), point_stats(spark, tables_dir), ("key",))
+    """Stored partials plus fresh point summaries, merged per key.
+
+    The merge reads its input twice (totals, then centred moments); the
+    fresh summaries - one row per point key, far smaller than the records -
+    are checkpointed once so the device records are aggregated only once.
+    """
+    ensure_checkpoint_dir(spark)
+    fresh = point_stats(spark, tables_dir).checkpoint(eager=True)
+    return S.union_merge(_partials(spark, tables_dir), fresh, ("key",))
 
 
 def hierarchy_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
