@@ -92,24 +92,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, n: int | None):
+def shuffle_partitions(spark: SparkSession, n: int | None, idle_batches: bool = True):
     """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``.
 
     A streaming query copies the session settings when it starts, and a
     stateful one keeps its state partition count for its whole life, so
     starting it inside this block fixes that count without changing the
     session for anything else. ``None`` leaves the setting alone.
+    ``idle_batches=False`` also turns off the extra micro-batch Spark runs
+    when only the watermark moved; an update-mode query drained once
+    (available-now) emits nothing in it, while append-mode queries need it
+    to emit their last closed windows.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    settings = {}
+    if n is not None:
+        settings["spark.sql.shuffle.partitions"] = str(n)
+    if not idle_batches:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def state_partitions(spark: SparkSession) -> int:
