@@ -137,14 +137,18 @@ def merge_summaries(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
                                                  F.col("_m2"), F.col("_first"), F.col("_last")))
 
 
-def merge_small_groups(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_small_groups(stats: DataFrame, keys: Sequence[str], distinct_rows: bool = False) -> DataFrame:
     """Merge summaries whose groups are small by construction (one exchange).
 
     For roll-ups of window statistics - an hour holds at most four
     15-minute windows of a series - the group totals come from a window
     function over the same hash partitioning the final aggregate reuses.
+    With ``distinct_rows`` identical rows count once; they share the keys,
+    so the de-duplication runs inside the same partitioning.
     """
     live = stats.where(F.col("count") > 0).repartition(*keys)
+    if distinct_rows:
+        live = live.dropDuplicates()
     w = Window.partitionBy(*keys)
     with_totals = (live.withColumn("_n", F.sum("count").over(w)).withColumn("_s", F.sum("sum").over(w))
                    .withColumn("_ts", F.min("ts").over(w)).withColumn("_te", F.max("ts_end").over(w)))
@@ -171,22 +175,17 @@ def union_merge(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merge_summaries(a.select(*cols).unionByName(b.select(*cols)), keys)
 
 
-def _history_rows(history: DataFrame) -> DataFrame:
-    """Non-empty history rows, each distinct row once (double appends)."""
-    return history.where(F.col("count") > 0).dropDuplicates()
-
-
 def hourly_rollup(history: DataFrame, keys: Sequence[str] = ("source_key", "stream_name")) -> DataFrame:
     """Roll window statistics up to UTC hours ``[ts, ts + 1 hour)`` per series."""
-    rows = _history_rows(history).withColumn("_hour", F.date_trunc("hour", F.col("ts")))
-    merged = merge_small_groups(rows, [*keys, "_hour"])
+    rows = history.withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+    merged = merge_small_groups(rows, [*keys, "_hour"], distinct_rows=True)
     return merged.select(*keys, F.col("_hour").alias("ts"),
                          (F.col("_hour") + F.expr("INTERVAL 1 HOUR")).alias("ts_end"), *MEASURES)
 
 
 def daily_rollup(history: DataFrame, keys: Sequence[str] = ("source_key", "stream_name")) -> DataFrame:
     """Roll window statistics up to one summary per series and stored day."""
-    merged = merge_small_groups(_history_rows(history), [*keys, "day"])
+    merged = merge_small_groups(history, [*keys, "day"], distinct_rows=True)
     return merged.select(*keys, "day", "ts", "ts_end", *MEASURES)
 
 
