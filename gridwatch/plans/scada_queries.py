@@ -138,3 +138,20 @@ def scada_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                .groupBy("site_id", "dest_table", day_label(F.col("event_time")).alias("day"), "quality")
                .agg(F.count(F.lit(1)).alias("readings")))
     return counted.select("site_id", "dest_table", "day", "quality", "readings")
+
+
+def scada_stale_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, asset and tag: last reading time and silence at the site's last publish.
+
+    ``silent_seconds`` is the site's latest publish time minus the tag's
+    latest reading time (milliseconds resolution, in seconds); large values
+    point at dead sensors. Both maxima are hash aggregates, and the per-site
+    figure joins back on the site key (a small table).
+    """
+    readings = scada_readings(spark, tables_dir, once=True, extra=("publish_time",))
+    tags = readings.groupBy("site_id", "asset", "tag_name").agg(
+        F.max("rec_date_time").alias("last_reading"), F.count(F.lit(1)).alias("readings"))
+    sites = readings.groupBy("site_id").agg(F.max(F.unix_millis("publish_time")).alias("_site_last_ms"))
+    silent = (F.col("_site_last_ms") - F.col("last_reading")) / F.lit(1000.0)
+    return (tags.join(sites, "site_id")
+            .select("site_id", "asset", "tag_name", "last_reading", "readings", silent.alias("silent_seconds")))
