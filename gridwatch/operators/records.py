@@ -118,3 +118,19 @@ def upsert_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str] = C
         out.append(F.when(matched_new, F.col(f"n.{m}")).otherwise(F.col(f"c.{m}")).alias(m))
     order = [*HIERARCHY_PARTS, *MEASURES, "updated_at"]
     return joined.select(*out).select(*order)
+
+
+def reading_gaps(points: DataFrame, min_gap_ms: int) -> DataFrame:
+    """Gaps longer than ``min_gap_ms`` between consecutive reading times per key.
+
+    Repeated points at the same time count once. Rows: ``key, gap_start``
+    (the last time before the gap), ``gap_end`` (the next time) and
+    ``gap_ms``.
+    """
+    from gridwatch.operators.sequence import previous_value
+
+    times = points.select("key", "ts").distinct()
+    with_prev = previous_value(times, ["key"], "ts", out="gap_start")
+    gap = F.col("ts") - F.col("gap_start")
+    return (with_prev.where(F.col("gap_start").isNotNull() & (gap > F.lit(min_gap_ms)))
+            .select("key", "gap_start", F.col("ts").alias("gap_end"), gap.alias("gap_ms")))

@@ -42,3 +42,27 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     joined = tagged.join(blocks.select("_pid", *keys, "_first_row", "_before"), on=["_pid", *keys])
     return (joined.withColumn(out, (F.col("_before") + F.col("_row") - F.col("_first_row")).cast("bigint"))
             .drop("_pid", "_row", "_first_row", "_before"))
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: str, out: str = "previous",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the ``order`` value of the previous row of the same key.
+
+    ``order`` must be unique within a key (de-duplicate first). The rows are
+    range-partitioned on ``(keys, order)`` and checkpointed, so partition ids
+    stay fixed; a lag inside each (partition, key) block handles all but a
+    block's first row, which takes the last value of the key's previous
+    block from a small per-block table. A hot key spreads over many blocks.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    tagged = (df.repartitionByRange(n, *keys, order)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    inside = Window.partitionBy("_pid", *keys).orderBy(order)
+    lagged = tagged.withColumn(out, F.lag(order).over(inside))
+    blocks = tagged.groupBy("_pid", *keys).agg(F.max(order).alias("_block_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid")
+    blocks = blocks.withColumn("_before", F.lag("_block_last").over(earlier)).select("_pid", *keys, "_before")
+    joined = lagged.join(blocks, on=["_pid", *keys])
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_before"))).drop("_pid", "_before")

@@ -96,3 +96,12 @@ def device_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     ones are quarantined here instead of being upserted.
     """
     return R.hierarchy_rejects(point_stats(spark, tables_dir))
+
+
+#: A device point silent for longer than this (epoch ms) counts as a gap.
+GAP_THRESHOLD_MS = 15 * 60 * 1000
+
+
+def device_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps of more than 15 minutes between consecutive readings of each device point."""
+    return R.reading_gaps(record_points(spark, tables_dir), GAP_THRESHOLD_MS)
