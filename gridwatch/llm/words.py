@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Regular expression of one word, for Spark and Python alike.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,7 +116,7 @@ def hash_runs(hashes: np.ndarray, length: int, factor: int = 0xD6E8FEB86659FD93)
 
 def pieces(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most_bytes`` of text each; a longer text comes alone."""
-    sizes = np.asarray(pa.compute.binary_length(batch[text]).fill_null(0))
+    sizes = np.asarray(pc.binary_length(batch[text]).fill_null(0))
     total = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < len(sizes):
