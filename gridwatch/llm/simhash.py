@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3,
     prints = own.groupBy("fp").agg(F.min("id").alias("first"))
     roots = connected_components(find_links(prints.select("fp"), radius)).withColumnRenamed("node", "fp")
     rooted = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    heads = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    heads = rooted.groupBy("root").agg(F.min("first").alias("component_id")).hint("rebalance")
     named = rooted.join(heads, "root").select("fp", "component_id")
     return own.join(named, "fp").select(F.col("id").alias(id_column),
                                         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
