@@ -10,7 +10,7 @@ strictest. Thus all chosen cutoffs hold together with the wanted confidence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwatch.llm.storage import stored
@@ -91,7 +91,7 @@ def choose_cutoffs(labelled: DataFrame, limit: float, error: float) -> DataFrame
     """
     counts = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}") for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
     counted = labelled.groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *counts)
-    tests = counted.crossJoin(F.broadcast(counted.agg((F.count(F.lit(1)) * len(counts)).alias("tests"))))
+    tests = counted.withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy()) * len(counts))
     rate = limit / len(RULES)
     proven = {rule: F.coalesce(*(F.when(binomial_tail(F.col(f"{rule}_{i}"), F.col("good"), rate) * F.col("tests") <= error,
                                         cutoff) for i, cutoff in enumerate(CUTOFFS))) for rule in RULES}
