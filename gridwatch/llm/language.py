@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch.llm.sampling import held_out, sample_classes
+from gridwatch.llm.words import mix, power_tables
 
 #: Runs of letters; a longer run is scored in parts of this many.
 _WORD = re.compile(r"[^\W\d_]{1,40}")
@@ -38,33 +39,103 @@ def read_pieces(model_path: str) -> list[str]:
     return sorted({n for n in names if n.lstrip("▁").isalpha() and n == n.lower()})
 
 
-def forward(word: str, table: dict[str, list[float]], longest: int, size: int) -> list[list[float]]:
-    """Per position, the probability (for each language) of all segmentations up to it."""
-    sums = [[1.0] * size]
-    for end in range(1, len(word) + 1):
-        # A letter that no piece covers still has a small chance of its own.
-        total = [UNKNOWN * x for x in sums[end - 1]]
-        for start in range(max(0, end - longest), end):
-            if (chance := table.get(word[start:end])) is not None:
-                total = [t + s * p for t, s, p in zip(total, sums[start], chance, strict=True)]
-        sums.append(total)
-    return sums
+class Vocabulary:
+    """Finds pieces in many words at once, by hashes of all their short substrings."""
+
+    def __init__(self, pieces: list[str]):
+        self.longest = max(map(len, pieces), default=0)
+        ends = np.cumsum([0, *map(len, pieces)])
+        sums, down = self._sums("".join(pieces))
+        keys = mix((sums[ends[1:]] - sums[ends[:-1]]) * down[ends[:-1]])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        # Tells most substrings that are no pieces apart without a search.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[keys & np.uint64((1 << 20) - 1)] = True
+
+    @staticmethod
+    def _sums(text: str) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        up, down = power_tables(len(codes) + 1)
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * up[:len(codes)])]), down
+
+    def lattice(self, words: list[str]) -> Lattice:
+        sizes = np.array([len(w) for w in words])
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        sums, down = self._sums("".join(words))
+        left = np.repeat(starts[1:], sizes) - np.arange(starts[-1])
+        at, length, piece = [], [], []
+        for size in range(1, self.longest + 1):
+            place = np.flatnonzero(left >= size)
+            keys = mix((sums[place + size] - sums[place]) * down[place])
+            likely = np.flatnonzero(self.maybe[keys & np.uint64((1 << 20) - 1)])
+            found = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+            real = self.keys[found] == keys[likely]
+            at.append(place[likely[real]])
+            length.append(np.full(real.sum(), size))
+            piece.append(self.order[found[real]])
+        # A letter that no piece covers still has a small chance of its own, as piece -1.
+        at = np.concatenate([np.arange(starts[-1]), *at])
+        word = np.repeat(np.arange(len(words)), sizes)[at]
+        step = at - starts[word]
+        order = np.argsort(step, kind="stable")
+        steps = np.searchsorted(step[order], np.arange(sizes.max(initial=0) + 1))
+        lengths = np.concatenate([np.ones(starts[-1], int), *length])
+        pieces = np.concatenate([np.full(starts[-1], -1), *piece])
+        # Word k has a node before each of its letters and one behind the last.
+        return Lattice((at + word)[order], lengths[order], pieces[order], word[order], steps,
+                       starts[:-1] + np.arange(len(words)), starts[1:] + np.arange(len(words)))
+
+
+@dataclass
+class Lattice:
+    """The pieces of many words as edges ``node`` to ``node + length``, sorted by their place in the word."""
+
+    node: np.ndarray
+    length: np.ndarray
+    piece: np.ndarray
+    word: np.ndarray
+    steps: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """Per node, the probability of all segmentations up to it; ``chances`` are those of the edges."""
+        sums = np.zeros((int(self.last[-1]) + 1 if len(self.last) else 0, chances.shape[1]))
+        sums[self.first] = 1.0
+        for low, high in zip(self.steps, self.steps[1:], strict=False):
+            # Unknown letters come first in a step. Apart from them, no two edges of a step lead to one node.
+            middle = low + int((self.piece[low:high] < 0).sum())
+            for part in (slice(low, middle), slice(middle, high)):
+                sums[self.node[part] + self.length[part]] += sums[self.node[part]] * chances[part]
+        return sums
+
+    def expected(self, chances: np.ndarray) -> np.ndarray:
+        """How often each edge is expected in its word's segmentations; ``chances`` has one column."""
+        ahead, behind = self.forward(chances)[:, 0], np.zeros(len(self.first) and int(self.last[-1]) + 1)
+        behind[self.last] = 1.0
+        parts = np.zeros(len(self.node))
+        for low, high in reversed(list(zip(self.steps, self.steps[1:], strict=False))):
+            parts[low:high] = chances[low:high, 0] * behind[self.node[low:high] + self.length[low:high]]
+            np.add.at(behind, self.node[low:high], parts[low:high])
+        return ahead[self.node] * parts / ahead[self.last][self.word]
 
 
 @dataclass
 class LanguageModel:
-    """Languages, and each piece's probability under each of them."""
+    """Languages, and the probability of each piece (and of an unknown letter, last) under each of them."""
 
     languages: list[str]
-    table: dict[str, list[float]]
+    pieces: list[str]
+    chances: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.longest = max(map(len, self.table), default=1)
+        self.vocabulary = Vocabulary(self.pieces)
         self.logs = np.zeros((0, len(self.languages)))
 
     def __getstate__(self):
-        return self.languages, self.table
+        return self.languages, self.pieces, self.chances
 
     def __setstate__(self, state):
         self.__init__(*state)
@@ -75,9 +146,9 @@ class LanguageModel:
             self.known, self.logs = {}, self.logs[:0]
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            size = len(self.languages)
-            sums = np.array([forward("▁" + w, self.table, self.longest, size)[-1] for w in new])
-            self.logs = np.concatenate([self.logs, np.log(np.maximum(sums.reshape(-1, size), 1e-300))])
+            lattice = self.vocabulary.lattice([f"▁{w}" for w in new])
+            sums = lattice.forward(self.chances[lattice.piece])[lattice.last]
+            self.logs = np.concatenate([self.logs, np.log(np.maximum(sums, 1e-300))])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its posterior probability for each text; ``und`` and 0 without letters."""
@@ -123,36 +194,29 @@ def train(docs: DataFrame, model_path: str, docs_per_language: int = 500, rounds
              .groupBy("lang", "word").agg(F.sum("n").alias("n")).persist())
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     place = {lang: i for i, lang in enumerate(languages)}
+    unknown = np.full((1, len(languages)), UNKNOWN)
     chances = np.full((len(pieces), len(languages)), 1 / len(pieces))
     for _ in range(rounds):
-        table = dict(zip(pieces, chances.tolist(), strict=True))
-        longest = max(map(len, pieces))
-
-        def expect(batches: Iterator[pa.RecordBatch], table=table, longest=longest) -> Iterator[pa.RecordBatch]:
-            counts = Counter()
-            for row in (r for batch in batches for r in batch.to_pylist()):
-                k, word = place[row["lang"]], "▁" + row["word"]
-                own = {p: [table[p][k]] for s in range(len(word)) for e in range(s + 1, min(len(word), s + longest) + 1)
-                       if (p := word[s:e]) in table}
-                ahead = [x[0] for x in forward(word, own, longest, 1)]
-                behind = [x[0] for x in forward(word[::-1], {p[::-1]: c for p, c in own.items()}, longest, 1)][::-1]
-                for s in range(len(word)):
-                    for e in range(s + 1, min(len(word), s + longest) + 1):
-                        if (p := word[s:e]) in own:
-                            counts[k, p] += row["n"] * ahead[s] * own[p][0] * behind[e] / ahead[-1]
-            yield pa.record_batch({"k": pa.array([c[0] for c in counts], pa.int32()),
-                                   "piece": pa.array([c[1] for c in counts], pa.string()),
-                                   "n": pa.array(list(counts.values()), pa.float64())})
+        def expect(batches: Iterator[pa.RecordBatch], chances=np.vstack([chances, unknown])) -> Iterator[pa.RecordBatch]:
+            vocabulary, counts = Vocabulary(pieces), np.zeros(chances.shape)
+            for batch in batches:
+                lattice = vocabulary.lattice([f"▁{w}" for w in batch["word"].to_pylist()])
+                lang = np.array([place[x] for x in batch["lang"].to_pylist()], int)[lattice.word]
+                times = lattice.expected(chances[lattice.piece, lang][:, None]) * np.asarray(batch["n"])[lattice.word]
+                np.add.at(counts, (lattice.piece, lang), times)
+            piece, lang = np.nonzero(counts[:-1])
+            yield pa.record_batch({"k": pa.array(lang.astype(np.int32)), "piece": pa.array(piece.astype(np.int32)),
+                                   "n": pa.array(counts[piece, lang])})
 
         found = np.zeros_like(chances)
-        number = {p: i for i, p in enumerate(pieces)}
-        for r in words.mapInArrow(expect, "k int, piece string, n double").groupBy("k", "piece").agg(F.sum("n")).collect():
-            found[number[r[1]], r[0]] = r[2]
+        for k, piece, n in (words.mapInArrow(expect, "k int, piece int, n double")
+                            .groupBy("k", "piece").agg(F.sum("n")).collect()):
+            found[piece, k] = n
         # A piece unseen in one language keeps a little of what it has in all.
         found += 0.01 * found.mean(axis=1, keepdims=True) + 1e-3
         chances = found / found.sum(axis=0)
     words.unpersist()
-    return LanguageModel(languages, dict(zip(pieces, chances.tolist(), strict=True)))
+    return LanguageModel(languages, pieces, np.vstack([chances, unknown]))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

@@ -77,7 +77,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _powers = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64."""
     if len(_powers.get("up", ())) < size:
         size = max(size, 2 * _BLOCK)
@@ -96,7 +96,7 @@ def hash_words(words: Words) -> np.ndarray:
         low = words.starts[at]
         stop = max(at + 1, int(np.searchsorted(words.starts, low + _BLOCK)))
         part = words.data[low:words.ends[stop - 1]]
-        up, down = _power_tables(len(part) + 1)
+        up, down = power_tables(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=sums[1:])
         begin, end = words.starts[at:stop] - low, words.ends[at:stop] - low
