@@ -120,21 +120,20 @@ def _inline_rules(df: DataFrame, rules: list, ta: str) -> DataFrame:
 
 
 def _joined_rules(df: DataFrame, rules: DataFrame, ta: str) -> DataFrame:
-    """Exact longest-prefix match for large rule tables, by equi-joins.
+    """Longest-prefix match for large rule tables: one left join per prefix length.
 
-    Each distinct tag is cut at every prefix length that some rule has; the
-    cuts join the rules on equality and the longest hit wins. Tags are
-    resolved once per distinct text and joined back on equality.
+    Each join is on equality with the tag's start and keeps every row once, so
+    the plan holds no state and works on streams as well.
     """
-    lengths = sorted(r[0] for r in rules.select(F.length("match_prefix")).distinct().collect())
-    tags = df.select(F.col(ta).alias("_ta")).where(F.col("_ta").isNotNull()).distinct()
-    cuts = tags.select("_ta", F.explode(F.array(*[
-        F.when(F.length("_ta") >= n, F.substring("_ta", 1, n)) for n in lengths])).alias("_cut"))
-    hits = cuts.join(rules, cuts["_cut"] == rules["match_prefix"])
-    best = hits.groupBy("_ta").agg(F.max_by(F.struct("rule_id", "strip_text"),
-                                            F.struct(F.length("match_prefix"), -F.col("rule_id"))).alias("_r"))
-    best = best.select("_ta", F.col("_r.rule_id").alias("_rule_id"), F.col("_r.strip_text").alias("_strip"))
-    return df.join(best, df[ta] == best["_ta"], "left").drop("_ta")
+    lengths = sorted((r[0] for r in rules.select(F.length("match_prefix")).distinct().collect()), reverse=True)
+    first = rules.groupBy("match_prefix").agg(F.min_by(F.struct("rule_id", "strip_text"), "rule_id").alias("_r"))
+    out = df
+    for n in lengths:
+        own = first.where(F.length("match_prefix") == n).select(F.col("match_prefix").alias(f"_p{n}"), F.col("_r").alias(f"_r{n}"))
+        out = out.join(own, (F.substring(ta, 1, n) == F.col(f"_p{n}")), "left")
+    best = F.coalesce(*(F.col(f"_r{n}") for n in lengths))
+    return (out.withColumn("_rule_id", best["rule_id"]).withColumn("_strip", best["strip_text"])
+            .drop(*(f"{c}{n}" for n in lengths for c in ("_p", "_r"))))
 
 
 def attach_rules(df: DataFrame, rules: DataFrame, ta: str = "ta") -> DataFrame:

@@ -81,7 +81,8 @@ def write_by_day(df: DataFrame, target: str, mode: str = "append", fmt: str = "p
         raise ValueError(f"mode must be 'append' or 'truncate', not {mode!r}")
     if df.isStreaming:
         raise ValueError("write_by_day takes a batch DataFrame; use append_stream for streams")
-    data = df.repartition(shards, DAY_COLUMN) if shards else df.repartition(DAY_COLUMN)
+    # Rebalancing gathers small days in few files and splits a large day over several tasks.
+    data = df.repartition(shards, DAY_COLUMN) if shards else df.hint("rebalance", DAY_COLUMN)
     writer = data.write.format(fmt).partitionBy(DAY_COLUMN)
     if mode == "append":
         writer.mode("append").save(target)
@@ -92,7 +93,7 @@ def write_by_day(df: DataFrame, target: str, mode: str = "append", fmt: str = "p
 def windowed_text(lines: DataFrame, target: str) -> None:
     """One text output per ``day`` and ``window_label``, one line per row."""
     (lines.select("day", "window_label", F.col("line").alias("value"))
-     .repartition("day", "window_label")
+     .hint("rebalance", "day", "window_label")
      .write.mode("append").partitionBy("day", "window_label").text(target))
 
 
