@@ -25,7 +25,7 @@ from gridwatch.llm.words import mix, power_tables
 #: Runs of letters; a longer run is scored in parts of this many.
 _WORD = re.compile(r"[^\W\d_]{1,40}")
 UNKNOWN = 1e-9
-TABLE_ROWS = 500_000
+TABLE_ROWS = 250_000
 
 
 def words_of(text: str) -> list[str]:
@@ -146,9 +146,12 @@ class LanguageModel:
             self.known, self.logs = {}, self.logs[:0]
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            lattice = self.vocabulary.lattice([f"▁{w}" for w in new])
-            sums = lattice.forward(self.chances[lattice.piece])[lattice.last]
-            self.logs = np.concatenate([self.logs, np.log(np.maximum(sums, 1e-300))])
+            parts = [self.logs]
+            for at in range(0, len(new), 8192):
+                lattice = self.vocabulary.lattice([f"▁{w}" for w in new[at:at + 8192]])
+                sums = lattice.forward(self.chances[lattice.piece])[lattice.last]
+                parts.append(np.log(np.maximum(sums, 1e-300)))
+            self.logs = np.concatenate(parts)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its posterior probability for each text; ``und`` and 0 without letters."""
@@ -196,7 +199,7 @@ def train(docs: DataFrame, model_path: str, docs_per_language: int = 500, rounds
     place = {lang: i for i, lang in enumerate(languages)}
     unknown = np.full((1, len(languages)), UNKNOWN)
     chances = np.full((len(pieces), len(languages)), 1 / len(pieces))
-    for _ in range(rounds):
+    for _ in range(rounds if languages else 0):
         def expect(batches: Iterator[pa.RecordBatch], chances=np.vstack([chances, unknown])) -> Iterator[pa.RecordBatch]:
             vocabulary, counts = Vocabulary(pieces), np.zeros(chances.shape)
             for batch in batches:
@@ -227,9 +230,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double")
     def predict(column: pa.Array) -> pa.Array:
         names, chances = [], []
-        texts = column.to_pylist()
-        for at in range(0, len(texts), 500):
-            found = shared.value.predict(texts[at:at + 500])
+        for at in range(0, len(column), 500):
+            found = shared.value.predict(column.slice(at, 500).to_pylist())
             names += found[0]
             chances += found[1]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(chances, pa.float64())],

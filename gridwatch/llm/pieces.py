@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 #: Chunks a task remembers; beyond that the table starts anew.
-TABLE_ROWS = 500_000
+TABLE_ROWS = 250_000
 
 
 class ChunkEncoder:
@@ -75,7 +75,7 @@ def encode_and_decode(text: Column, model_path: str) -> Column:
     def convert(column: pa.Array) -> pa.Array:
         encoder = _encoder(model)
         parts, decoded = [], []
-        for text in column.to_pylist():
+        for text in (value.as_py() for value in column):
             parts.append(ids := encoder.encode(text or ""))
             decoded.append(encoder.library.decode(np.frombuffer(ids, np.int32).tolist()) if ids else "")
         ends = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)

@@ -108,33 +108,35 @@ def _windows(length: int):
 def _cut(length: int):
     @F.arrow_udf("kept string, n_words bigint, n_removed bigint")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        counts, removed = np.diff(words.first), np.zeros(len(texts), np.int64)
-        offsets, starts = np.asarray(repeats.offsets), np.asarray(repeats.flatten())
-        touched = np.flatnonzero(np.asarray(repeats.is_valid()))
-        changed = {}
-        data = words.data.tobytes()
-        for row in touched:
-            change = np.zeros(counts[row] + 1, np.int64)
-            own = starts[offsets[row]:offsets[row + 1]]
-            np.add.at(change, own, 1)
-            np.add.at(change, own + length, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            removed[row] = gone.sum()
-            edge = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
-            begin = words.starts[words.first[row]:words.first[row + 1]]
-            finish = words.ends[words.first[row]:words.first[row + 1]]
-            parts = [data[begin[a]:(begin[b] if b < len(begin) else finish[-1])] for a, b in edge.reshape(-1, 2)]
-            changed[row] = b"".join(parts).rstrip(b" \t\n\r\x0b\x0c").decode()
-        kept = texts
-        if changed:
-            kept = pa.array([changed.get(i, t) for i, t in enumerate(texts.to_pylist())], pa.string())
-        return pa.StructArray.from_arrays([kept.cast(pa.string()), pa.array(counts), pa.array(removed)],
-                                          names=["kept", "n_words", "n_removed"])
+        parts = [cut_rows(texts.slice(at, 500), repeats.slice(at, 500), length) for at in range(0, len(texts), 500)]
+        return pa.concat_arrays(parts) if parts else cut_rows(texts, repeats, length)
 
     return cut
 
 
+def cut_rows(texts: pa.Array, repeats: pa.Array, length: int) -> pa.Array:
+    """Texts without the windows that start at the words in ``repeats``, with the words they had and lost."""
+    words = split_words(texts)
+    counts, removed = np.diff(words.first), np.zeros(len(texts), np.int64)
+    changed = {}
+    data = words.data.tobytes()
+    for row in np.flatnonzero(np.asarray(repeats.is_valid())):
+        change = np.zeros(counts[row] + 1, np.int64)
+        own = repeats[int(row)].values.to_numpy()
+        np.add.at(change, own, 1)
+        np.add.at(change, own + length, -1)
+        gone = np.cumsum(change[:-1]) > 0
+        removed[row] = gone.sum()
+        edge = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
+        begin = words.starts[words.first[row]:words.first[row + 1]]
+        finish = words.ends[words.first[row]:words.first[row + 1]]
+        parts = [data[begin[a]:(begin[b] if b < len(begin) else finish[-1])] for a, b in edge.reshape(-1, 2)]
+        changed[row] = b"".join(parts).rstrip(b" \t\n\r\x0b\x0c").decode()
+    kept = pa.array([changed.get(i, t) for i, t in enumerate(texts.to_pylist())], pa.string()) if changed else texts
+    return pa.StructArray.from_arrays([kept.cast(pa.string()), pa.array(counts), pa.array(removed)],
+                                      names=["kept", "n_words", "n_removed"])
+
+
 def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, plus ``n_words`` and ``n_removed``.

@@ -93,13 +93,13 @@ def triples(stream: np.ndarray, starts: np.ndarray):
 
 def word_scores(stream: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Sum of each word's triple weights (numbers or vectors), scaled by the word's norm."""
+    if not len(starts):
+        return np.zeros((0, *weights.shape[1:]), np.float32)
     shape = (len(stream), *weights.shape[1:])
     total, norm = np.zeros(shape, np.float32), np.zeros(len(stream), np.float32)
     for weight, at, number in triples(stream, starts):
         total[at] += np.float32(weight) * weights[number]
         norm[at] += np.float32(weight * weight)
-    if not len(starts):
-        return np.zeros((0, *shape[1:]), np.float32)
     scale = np.sqrt(np.maximum(np.add.reduceat(norm, starts), 1e-6))
     return (np.add.reduceat(total, starts, axis=0).T / scale).T
 

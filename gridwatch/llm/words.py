@@ -114,7 +114,7 @@ def hash_runs(hashes: np.ndarray, length: int, factor: int = 0xD6E8FEB86659FD93)
     return mix(run)
 
 
-def pieces(batch: pa.RecordBatch, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, text: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most_bytes`` of text each; a longer text comes alone."""
     sizes = np.asarray(pc.binary_length(batch[text]).fill_null(0))
     total = np.cumsum(sizes, dtype=np.int64)
