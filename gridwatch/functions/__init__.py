@@ -3,6 +3,7 @@
 from gridwatch.functions.times import (
     parse_day_first, second_floor, day_label, millis_to_timestamp, epoch_seconds_floor)
 from gridwatch.functions.values import json_number, unquote_json_specials, decimal_text_value
+from gridwatch.functions.payloads import last_of_each_key, parse_object
 from gridwatch.functions.text import with_double_text
 from gridwatch.functions.ordering import seconds_then_long
 
@@ -10,4 +11,5 @@ __all__ = [
     "parse_day_first", "second_floor", "day_label", "millis_to_timestamp",
     "epoch_seconds_floor", "json_number", "unquote_json_specials",
     "decimal_text_value", "with_double_text", "seconds_then_long",
+    "last_of_each_key", "parse_object",
 ]

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch import schemas
-from gridwatch.functions import json_number, parse_day_first, second_floor, unquote_json_specials
+from gridwatch.functions import (
+    json_number, last_of_each_key, parse_day_first, parse_object, second_floor, unquote_json_specials)
 
 #: Tags that name a series: tenant (source) and device (stream).
 TENANT_TAG, DEVICE_TAG = "tenant_id", "device_id"
@@ -32,30 +33,20 @@ def decode_metric_log(log: DataFrame) -> DataFrame:
 
     Adds ``message`` (struct of ``schemas.METRIC_MESSAGE``) and ``decode_status``:
     ``ok`` for a JSON object, ``empty`` for a NULL or blank payload,
-    ``malformed`` for anything else (bad or truncated JSON, arrays, the
-    ``null`` literal, scalars). Unknown properties are ignored. Field values
-    are kept as text, with bare ``NaN`` / ``Infinity`` tokens unquoted.
+    ``malformed`` for anything else (bad or truncated JSON, text behind the
+    object, arrays, the ``null`` literal, scalars). Unknown properties are
+    ignored, and ``fields`` or ``tags`` that are not objects count as missing.
+    Field values are kept as text, with bare ``NaN`` / ``Infinity`` tokens
+    unquoted. Of a repeated field or tag name the last one counts.
     """
-    parsed = F.from_json("payload", schemas.METRIC_MESSAGE,
-                         {"columnNameOfCorruptRecord": schemas.CORRUPT, "mode": "PERMISSIVE"})
-    status = (F.when(F.col("message").isNotNull() & F.col("message").getField(schemas.CORRUPT).isNull(), _OK)
+    status = (F.when(F.col("message").isNotNull(), _OK)
               .when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$"), _EMPTY)
               .otherwise(_MALFORMED))
-    fields = F.transform_values(F.col("message.fields"), lambda _k, v: unquote_json_specials(v))
-    return (parse_once(log, parsed, "message")
+    fields = F.transform_values(last_of_each_key(F.col("message.fields")), lambda _k, v: unquote_json_specials(v))
+    tags = last_of_each_key(F.col("message.tags"))
+    return (parse_object(log, "payload", schemas.METRIC_MESSAGE, "message")
             .withColumn("decode_status", status)
-            .withColumn("message", F.col("message").withField("fields", fields)))
-
-
-def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
-
-    Filters on a projected column are pushed below the projection with the
-    expression substituted, so every later predicate on the decoded message
-    would parse the payload again. Producing the column from a one-element
-    generator keeps it an attribute that predicates cannot see through.
-    """
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+            .withColumn("message", F.col("message").withField("fields", fields).withField("tags", tags)))
 
 
 def accepted_messages(decoded: DataFrame) -> DataFrame:

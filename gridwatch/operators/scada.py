@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch import schemas
-from gridwatch.functions import decimal_text_value, millis_to_timestamp
-from gridwatch.operators.metrics import parse_once
+from gridwatch.functions import decimal_text_value, millis_to_timestamp, parse_object, unquote_json_specials
 
 #: Text removed from topics before splitting them into site and table.
 GATEWAY_PREFIX = "gateway/"
@@ -32,23 +31,21 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     Status, first that applies: ``no_topic`` (topic NULL or empty),
     ``malformed`` (payload not a JSON object), ``no_data`` (``data``
     missing, not an array or empty), else ``ok``. Unknown properties of the
-    message and of its items are ignored.
+    message and of its items are ignored. An element that is not an object
+    is an item without fields.
     """
-    parsed = F.from_json("payload", schemas.SCADA_PAYLOAD, {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    decoded = F.col("_parsed").isNotNull() & F.col("_parsed").getField(schemas.CORRUPT).isNull()
-    # Only payloads the item schema rejects are parsed again, to tell an
-    # object whose "data" is not an array from text that is not an object.
-    envelope = F.from_json("payload", schemas.SCADA_ENVELOPE, {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    is_object = envelope.isNotNull() & envelope.getField(schemas.CORRUPT).isNull()
+    # One odd element makes Spark drop the whole array; only such payloads
+    # are parsed again, element by element.
+    loose = F.from_json("payload", schemas.SCADA_LOOSE_PAYLOAD)["data"]
+    one_by_one = F.transform(loose, lambda item: F.from_json(item, schemas.SCADA_ITEM))
+    items = F.when(F.col("_object").isNotNull(), F.coalesce(F.col("_object.data"), one_by_one))
     topic = F.col("mqtt_topic")
     status = (F.when(topic.isNull() | (topic == ""), "no_topic")
-              .when(decoded, F.when(F.coalesce(F.size(F.col("_parsed.data")), F.lit(0)) > 0, _OK)
-                    .otherwise("no_data"))
-              .when(is_object, "no_data")
-              .otherwise("malformed"))
-    return (parse_once(batches, parsed, "_parsed")
-            .withColumn("status", status)
-            .withColumn("items", F.col("_parsed.data")).drop("_parsed"))
+              .when(F.col("_object").isNull(), "malformed")
+              .when(F.coalesce(F.size("items"), F.lit(0)) > 0, _OK)
+              .otherwise("no_data"))
+    return (parse_object(batches, "payload", schemas.SCADA_PAYLOAD, "_object")
+            .withColumn("items", items).withColumn("status", status).drop("_object"))
 
 
 def explode_items(decoded: DataFrame) -> DataFrame:
@@ -62,7 +59,7 @@ def explode_items(decoded: DataFrame) -> DataFrame:
                          F.posexplode("items").alias("item_index", "item"))
     return exploded.select(
         "message_id", F.col("item_index").cast("int").alias("item_index"), "mqtt_topic", "publish_time",
-        *[F.coalesce(F.col(f"item.{f}"), F.lit("")).alias(f) for f in ("t", "ta", "q", "v")])
+        *[F.coalesce(unquote_json_specials(F.col(f"item.{f}")), F.lit("")).alias(f) for f in ("t", "ta", "q", "v")])
 
 
 def message_rejects(decoded: DataFrame) -> DataFrame:

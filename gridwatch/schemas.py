@@ -17,9 +17,6 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-#: Name of the field that receives undecodable JSON text.
-CORRUPT = "_corrupt_record"
-
 MEASURES = ("count", "mean", "stddev", "sum", "min", "max", "first", "last")
 _MEASURE_FIELDS = (("count", L), ("mean", D), ("stddev", D), ("sum", D),
                    ("min", D), ("max", D), ("first", D), ("last", D))
@@ -56,12 +53,11 @@ TABLES = {
 # --- decoded payloads ------------------------------------------------------
 #: One metric message. Field and tag values stay text; numbers are read later.
 METRIC_MESSAGE = _struct(("timestamp", S), ("name", S),
-                         ("fields", T.MapType(S, S)), ("tags", T.MapType(S, S)),
-                         (CORRUPT, S))
+                         ("fields", T.MapType(S, S)), ("tags", T.MapType(S, S)))
 SCADA_ITEM = _struct(("t", S), ("ta", S), ("q", S), ("v", S))
-SCADA_PAYLOAD = _struct(("data", T.ArrayType(SCADA_ITEM)), (CORRUPT, S))
-#: Loose view of a SCADA payload used only to tell "no data" from "malformed".
-SCADA_ENVELOPE = _struct(("data", S), (CORRUPT, S))
+SCADA_PAYLOAD = _struct(("data", T.ArrayType(SCADA_ITEM)))
+#: The same with items as JSON text, for payloads in which some item is not an object.
+SCADA_LOOSE_PAYLOAD = _struct(("data", T.ArrayType(S)))
 
 # --- produced rows -----------------------------------------------------------
 SERIES_WINDOW_STATS = _struct(("source_key", S), ("stream_name", S), ("measurement", S),

@@ -46,6 +46,17 @@ def test_rejects_partition_the_log(spark):
     assert accepted | set(rejects) == set(range(1, 10)) and not accepted & set(rejects)
 
 
+def test_one_whole_object_is_a_message(spark):
+    # Payloads made up for the test: text behind the object, and parts that are no objects.
+    payloads = [message() + " trailing", message() + message(), message() + "," + message(), message() + "] x",
+                message(fields="5"), message(tags="[]"), message() + " \n", message(fields='{"A": 1, "B": 2, "A": 3}')]
+    log = metric_log(spark, payloads)
+    status = [r.decode_status for r in M.decode_metric_log(log).orderBy("msg_offset").collect()]
+    assert status == ["malformed"] * 4 + ["ok"] * 4
+    readings = sorted((r.msg_offset, r.source_key, r.measurement, r.value) for r in M.metric_readings(log).collect())
+    assert readings == [(6, "NA", "ACTIVE_POWER", 1.0), (7, "t1", "ACTIVE_POWER", 1.0), (8, "t1", "A", 3.0), (8, "t1", "B", 2.0)]
+
+
 def test_drift_boundaries(spark):
     arrivals = ["2024-01-02 00:00:01", "2024-01-02 00:00:00", "2024-01-01 00:00:00.7",
                 "2023-12-31 00:00:00", "2023-12-30 23:59:59"]

@@ -72,3 +72,15 @@ def test_messages_items_and_rejects(spark):
     assert [r.created_at for r in solar if r.tag_name == "DC.Voltage"] == [1572355810]
     values = {r.tag_value: r.value for r in SC.with_numeric_value(SC.kept_readings(normalized)).collect()}
     assert values == {"612.5": 612.5, "": -9999.0}
+
+
+def test_an_odd_element_does_not_drop_its_message(spark):
+    # Payloads made up for the test.
+    decoded = SC.decode_batches(_batches(spark, [
+        ("gateway/north/solar", '{"data": [{"t": 5, "ta": "A.B", "q": 192, "v": NaN}, 7, null]}'),
+        ("gateway/north/solar", '{"data": [{"t": 5, "ta": "A.B", "q": 192, "v": -Infinity}]}'),
+        ("gateway/north/solar", '{"data": [{"t": 5}]} trailing')]))
+    got = sorted((r.message_id, r.item_index, r.t, r.ta, r.q, r.v) for r in SC.explode_items(decoded).collect())
+    assert got == [("0", 0, "5", "A.B", "192", "NaN"), ("0", 1, "", "", "", ""), ("0", 2, "", "", "", ""),
+                   ("1", 0, "5", "A.B", "192", "-Infinity")]
+    assert [(r.message_id, r.reason) for r in SC.message_rejects(decoded).collect()] == [("2", "malformed")]
