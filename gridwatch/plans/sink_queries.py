@@ -189,8 +189,9 @@ def device_upsert_into(spark: SparkSession, tables_dir: str, table: str, batch_i
     return upsert_current_into(spark, R.hierarchy_stat_rows(points, keep_order_columns=True), table, batch_id)
 
 
-def upsert_current_into(spark: SparkSession, incoming: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Apply one upsert batch to the current-state table at ``table``."""
+def upsert_current_into(spark: SparkSession, incoming: DataFrame, table: str, batch_id: int,
+                        writer: str = "") -> DataFrame:
+    """Apply one upsert batch of ``writer`` to the current-state table at ``table``."""
     version = current_state.apply_batch(spark, table, schemas.STATS_CURRENT, batch_id,
-                                        lambda before: R.upsert_rows(before, incoming))
+                                        lambda before: R.upsert_rows(before, incoming), writer=writer)
     return current_state.read_state(spark, table, schemas.STATS_CURRENT, version)

@@ -3,8 +3,9 @@
 Each upsert writes the whole next state of the table as a new version
 folder ``v=<n>`` and publishes it by creating ``_COMMITTED`` inside it last;
 readers take the highest committed version. A batch is applied all or
-nothing, and replaying batch ``n`` recomputes version ``n`` from version
-``n - 1``, so a replay leaves the same table. Where a transactional table
+nothing. The marker names the writer and the batch, so a replayed batch is
+known and skipped, while another writer's batch of the same number (that of
+a stream with a new checkpoint, say) is applied. Where a transactional table
 format or a database with ``MERGE`` is available, the same merge DataFrame
 can be written there instead.
 """
@@ -50,24 +51,41 @@ def read_state(spark: SparkSession, table: str, schema: StructType, version: int
     return spark.read.schema(schema).parquet(f"{table}/v={version}")
 
 
+def _applied(spark: SparkSession, table: str, versions: list[int], writer: str, batch_id: int) -> int | None:
+    """The version up to which ``writer`` has applied its batches, if that includes ``batch_id``."""
+    for version in reversed(versions):
+        fs, marker, _ = _fs(spark, f"{table}/v={version}/{_MARKER}")
+        file = fs.open(marker)
+        by, number = file.readUTF(), file.readLong()
+        file.close()
+        if by == writer:
+            return version if number >= batch_id else None
+    return None
+
+
 def apply_batch(spark: SparkSession, table: str, schema: StructType, batch_id: int,
-                merge: Callable[[DataFrame], DataFrame], shards: int | None = None) -> int:
-    """Publish version ``batch_id + 1`` = ``merge(state before the batch)``.
+                merge: Callable[[DataFrame], DataFrame], shards: int | None = None, writer: str = "") -> int:
+    """Publish the next version: ``merge(latest state)``. Returns the version that holds the batch.
 
-    Returns the version written. A batch whose version is already committed
-    is skipped, which makes replays after a failure harmless.
+    ``writer`` names the source of the batch numbers, which must grow: for a
+    stream, its query id, which stays with its checkpoint. A batch that this
+    writer has applied already is skipped, so replays after a failure are
+    harmless. One batch may be applied at a time.
     """
-    version = batch_id + 1
-    if version in committed_versions(spark, table):
-        return version
-    before = read_state(spark, table, schema, version - 1)
-    state = merge(before).select(*[f.name for f in schema.fields])
+    versions = committed_versions(spark, table)
+    if (done := _applied(spark, table, versions, writer, batch_id)) is not None:
+        return done
+    state = merge(read_state(spark, table, schema)).select(*[f.name for f in schema.fields])
     if shards:
         state = state.repartition(shards)
+    version = versions[-1] + 1 if versions else 0
     path = f"{table}/v={version}"
     state.write.mode("overwrite").parquet(path)
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, _MARKER), True).close()
+    fs, marker, _ = _fs(spark, f"{path}/{_MARKER}")
+    file = fs.create(marker, True)
+    file.writeUTF(writer)
+    file.writeLong(batch_id)
+    file.close()
     return version
 
 

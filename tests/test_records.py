@@ -47,9 +47,10 @@ def test_upsert_last_write_wins_and_keeps_device_type(spark, scratch):
     table = f"{scratch}/current"
     current_state.seed(spark, table, spark.createDataFrame([], schemas.STATS_CURRENT), schemas.STATS_CURRENT)
 
-    def apply(key, count, batch):
+    def apply(key, count, batch, writer=""):
         incoming = R.hierarchy_stat_rows(spark.createDataFrame([_keyed(key, count)], KEYED), keep_order_columns=True)
-        current_state.apply_batch(spark, table, schemas.STATS_CURRENT, batch, lambda before: R.upsert_rows(before, incoming))
+        current_state.apply_batch(spark, table, schemas.STATS_CURRENT, batch, lambda before: R.upsert_rows(before, incoming),
+                                  writer=writer)
 
     apply("c.p.inv.s.POWER", 2, 0)
     apply("c.p.meter.s.POWER", 3, 1)
@@ -57,6 +58,10 @@ def test_upsert_last_write_wins_and_keeps_device_type(spark, scratch):
     rows = current_state.read_state(spark, table, schemas.STATS_CURRENT).collect()
     assert [(r.device_type, r["count"]) for r in rows] == [("inv", 3)]
     assert current_state.committed_versions(spark, table) == [0, 1, 2]
+    apply("c.p.inv.s.POWER", 7, 0, "new checkpoint")   # numbers start again, the batch is new
+    apply("c.p.inv.s.POWER", 9, 0, "new checkpoint")
+    rows = current_state.read_state(spark, table, schemas.STATS_CURRENT).collect()
+    assert [r["count"] for r in rows] == [7]
 
 
 def test_truncate_replaces_only_its_days(spark, scratch):
