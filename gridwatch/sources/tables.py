@@ -14,19 +14,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+#: Tables read in more splits than this are never redistributed before parsing.
+MOST_SPLITS_TO_SPREAD = 32
+
+
+def in_few_splits(df: DataFrame) -> bool:
+    """True if a scan has fewer tasks than the cluster has slots, and few at all."""
+    return df.rdd.getNumPartitions() < min(df.sparkSession.sparkContext.defaultParallelism, MOST_SPLITS_TO_SPREAD)
+
+
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread a payload table over the cluster when it arrives in few splits.
 
     Parsing JSON dominates the jobs over raw payloads. A table stored as a
     handful of unsplittable files would otherwise be parsed by that many
-    tasks; below the session's parallelism the rows are redistributed
-    round-robin first. Inputs with enough splits (any large table) are left
-    as they are, so no shuffle is added at scale.
+    tasks, so its rows are redistributed round-robin first. A large table has
+    many splits and stays as it is, however many slots the cluster has.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if in_few_splits(df) else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from gridwatch.plans import device_queries, metric_queries, scada_queries
+from gridwatch.plans import device_queries, metric_queries, scada_queries, stream_queries
+from gridwatch.sources import read_table
 
 
 def _plan(df) -> str:
@@ -43,3 +44,14 @@ def test_batch_jobs_run_no_python(spark, tables, job):
     plan = _plan(job(spark, tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def test_payloads_in_many_files_are_not_shuffled(spark, tables, scratch):
+    files = 2 * spark.sparkContext.defaultParallelism
+    for name in ("metric_messages", "scada_batches"):
+        read_table(spark, tables, name).repartition(files).write.parquet(f"{scratch}/{name}.parquet")
+    assert "Exchange" in _plan(metric_queries.metric_readings(spark, tables))
+    assert "Exchange" not in _plan(metric_queries.metric_readings(spark, scratch))
+    for stream in (stream_queries._landed_log, stream_queries._scada_stream):
+        plans = [stream(spark, folder)._jdf.queryExecution().analyzed().toString() for folder in (tables, scratch)]
+        assert ["Repartition" in plan for plan in plans] == [True, False]
