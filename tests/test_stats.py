@@ -40,6 +40,12 @@ def test_window_stats_table(spark):
     assert (c.end_day, c.start_day) == ("20191030", "20191029")
 
 
+def test_a_lone_reading_that_is_not_finite_has_no_spread(spark):
+    rows = [(1, "t1", "d1", ts("2019-10-29 13:30:10"), math.nan), (2, "t1", "d2", ts("2019-10-29 13:30:10"), math.inf)]
+    got = S.window_stats(spark.createDataFrame(rows, SCHEMA), ("source_key", "stream_name"), order()).collect()
+    assert len(got) == 2 and all(math.isnan(r.stddev) for r in got)
+
+
 def test_last_values_are_text(spark):
     df = spark.createDataFrame(READINGS, SCHEMA)
     got = {r.stream_name + str(r.ts)[11:16]: r for r in S.last_values(df, ("source_key", "stream_name"), order()).collect()}
