@@ -25,6 +25,20 @@ MAX_INLINE_RULES = 512
 _OK = "ok"
 
 
+def drop_redeliveries(batches: DataFrame) -> DataFrame:
+    """Each delivered message once; a redelivery repeats the whole row.
+
+    Only the message ids are grouped to find the repeated ones. The payloads
+    of all other messages stay where they are, as long as the repeated ids
+    are few enough for adaptive execution to send them to every task.
+    """
+    repeated = (batches.groupBy(F.col("message_id").alias("_id")).agg(F.count(F.lit(1)).alias("_times"))
+                .where("_times > 1").select("_id"))
+    same = F.col("message_id").eqNullSafe(F.col("_id"))
+    copies = batches.join(repeated, same, "left_semi").distinct()
+    return batches.join(repeated, same, "left_anti").unionByName(copies)
+
+
 def decode_batches(batches: DataFrame) -> DataFrame:
     """Attach ``items`` (array of t/ta/q/v structs) and a message ``status``.
 
@@ -68,6 +82,22 @@ def message_rejects(decoded: DataFrame) -> DataFrame:
         "message_id", F.lit(None).cast("int").alias("item_index"), F.col("status").alias("reason"))
 
 
+def all_rejects(decoded: DataFrame, rules: DataFrame) -> DataFrame:
+    """Message-level and item-level rejects in one pass over the messages.
+
+    An undecodable message takes part as a single item without an index.
+    """
+    blank = F.array(F.struct(*(F.lit("").alias(f) for f in ("t", "ta", "q", "v"))))
+    items = decoded.select("message_id", "mqtt_topic", "publish_time", "status", F.posexplode(
+        F.when(F.col("status") == _OK, F.col("items")).otherwise(blank)).alias("item_index", "item"))
+    fields = [F.coalesce(F.col(f"item.{f}"), F.lit("")).alias(f) for f in ("t", "ta", "q", "v")]
+    checked = normalize_items(items.select("message_id", "mqtt_topic", "publish_time", "status", "item_index", *fields), rules)
+    whole = F.col("status") != _OK
+    return checked.where(whole | F.col("reject_reason").isNotNull()).select(
+        "message_id", F.when(~whole, F.col("item_index")).cast("int").alias("item_index"),
+        F.when(whole, F.col("status")).otherwise(F.col("reject_reason")).alias("reason"))
+
+
 # --- topics ----------------------------------------------------------------
 def topic_parts(topic: Column) -> tuple[Column, Column, Column]:
     """``(site_id, dest_table, part_count)`` of a topic.

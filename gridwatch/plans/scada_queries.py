@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwatch.functions import day_label, millis_to_timestamp
@@ -16,12 +16,7 @@ from gridwatch.schemas import MEASURES
 def _decoded(spark: SparkSession, tables_dir: str, once: bool = False) -> DataFrame:
     batches = tables(spark, tables_dir, "scada_batches")[0]
     if once:
-        # Redeliveries repeat the whole row, so distinct rows keep each
-        # delivered message once. Grouping on all columns stays a hash
-        # aggregate (no per-row buffer), and the map-side partial aggregate
-        # collapses copies before anything is shuffled - also when one
-        # message is redelivered very many times.
-        batches = batches.distinct()
+        batches = SC.drop_redeliveries(batches)
     return SC.decode_batches(batches)
 
 
@@ -43,10 +38,7 @@ def scada_readings(spark: SparkSession, tables_dir: str, once: bool = False,
 
 def scada_ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message or item that cannot be normalised, with one reason."""
-    decoded = _decoded(spark, tables_dir)
-    rules = tables(spark, tables_dir, "tag_rules")[0]
-    items = SC.item_rejects(SC.normalize_items(SC.explode_items(decoded), rules))
-    return SC.message_rejects(decoded).unionByName(items)
+    return SC.all_rejects(_decoded(spark, tables_dir), tables(spark, tables_dir, "tag_rules")[0])
 
 
 def scada_wind_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,13 +137,13 @@ def scada_stale_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``silent_seconds`` is the site's latest publish time minus the tag's
     latest reading time (milliseconds resolution, in seconds); large values
-    point at dead sensors. Both maxima are hash aggregates, and the per-site
-    figure joins back on the site key (a small table).
+    point at dead sensors. The site's figure is taken from the rows per tag,
+    so the readings are aggregated once.
     """
     readings = scada_readings(spark, tables_dir, once=True, extra=("publish_time",))
     tags = readings.groupBy("site_id", "asset", "tag_name").agg(
-        F.max("rec_date_time").alias("last_reading"), F.count(F.lit(1)).alias("readings"))
-    sites = readings.groupBy("site_id").agg(F.max(F.unix_millis("publish_time")).alias("_site_last_ms"))
-    silent = (F.col("_site_last_ms") - F.col("last_reading")) / F.lit(1000.0)
-    return (tags.join(sites, "site_id")
-            .select("site_id", "asset", "tag_name", "last_reading", "readings", silent.alias("silent_seconds")))
+        F.max("rec_date_time").alias("last_reading"), F.count(F.lit(1)).alias("readings"),
+        F.max(F.unix_millis("publish_time")).alias("_last_ms"))
+    site_last = F.max("_last_ms").over(Window.partitionBy("site_id"))
+    silent = (site_last - F.col("last_reading")) / F.lit(1000.0)
+    return tags.select("site_id", "asset", "tag_name", "last_reading", "readings", silent.alias("silent_seconds"))

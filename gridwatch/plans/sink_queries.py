@@ -171,7 +171,8 @@ def hierarchy_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged summaries split for the current-state table; short keys to a reject table."""
     ensure_utc(spark)
     run = fresh_dir(spark, "hierarchy-rows")
-    merged = DQ.merge_stats(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    merged = DQ.merge_stats(spark, tables_dir).checkpoint()
     append_table(R.hierarchy_rejects(merged), f"{run}/rejects")
     rows = R.hierarchy_stat_rows(merged)
     append_table(rows, f"{run}/rows")
@@ -184,7 +185,8 @@ def device_upsert_into(spark: SparkSession, tables_dir: str, table: str, batch_i
     Point keys with fewer than five parts cannot address the table; they go
     to ``<table>_rejects`` (replaced per batch) and are not written.
     """
-    points = DQ.point_stats(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    points = DQ.point_stats(spark, tables_dir).checkpoint()
     R.hierarchy_rejects(points).write.mode("overwrite").parquet(f"{table}_rejects/batch_id={batch_id}")
     return upsert_current_into(spark, R.hierarchy_stat_rows(points, keep_order_columns=True), table, batch_id)
 

@@ -63,6 +63,8 @@ def test_messages_items_and_rejects(spark):
     assert reasons == [("1", 0, "bad_time"), ("1", 1, "bad_time"), ("2", 0, "topic_segments"),
                        ("3", None, "no_topic"), ("4", None, "malformed"), ("5", None, "no_data"),
                        ("6", None, "no_data"), ("7", None, "no_data")]
+    one_pass = sorted((r.message_id, r.item_index, r.reason) for r in SC.all_rejects(decoded, rules).collect())
+    assert one_pass == reasons
     first = [r for r in kept if r.message_id == "0"][0]
     assert (first.site_id, first.dest_table, first.asset, first.tag_name, first.rec_date_time, first.created_at) == \
         ("north", "solar", "INV01", "DC.Voltage", 1572355810500, 1572355812)
@@ -84,3 +86,12 @@ def test_an_odd_element_does_not_drop_its_message(spark):
     assert got == [("0", 0, "5", "A.B", "192", "NaN"), ("0", 1, "", "", "", ""), ("0", 2, "", "", "", ""),
                    ("1", 0, "5", "A.B", "192", "-Infinity")]
     assert [(r.message_id, r.reason) for r in SC.message_rejects(decoded).collect()] == [("2", "malformed")]
+
+
+def test_redelivered_messages_count_once(spark):
+    one = ("m1", "gateway/north/solar", '{"data": []}', ts("2019-10-29 13:30:12"))
+    rows = [one, one, one, ("m2", *one[1:]), (None, *one[1:]), (None, *one[1:]), ("m1", "gateway/south/solar", *one[2:])]
+    got = SC.drop_redeliveries(spark.createDataFrame(rows, schemas.SCADA_BATCHES)).collect()
+    assert sorted((r.message_id or "", r.mqtt_topic) for r in got) == [
+        ("", "gateway/north/solar"), ("m1", "gateway/north/solar"), ("m1", "gateway/south/solar"),
+        ("m2", "gateway/north/solar")]
