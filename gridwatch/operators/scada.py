@@ -104,9 +104,10 @@ def topic_parts(topic: Column) -> tuple[Column, Column, Column]:
 
     Every ``gateway/`` is removed, then the text is split on ``/``; the
     first part is the site and the second the destination table (NULL when
-    there is none). Further parts are ignored.
+    there is none). Further parts are ignored, and empty ones at the end don't
+    count.
     """
-    parts = F.split(F.replace(topic, F.lit(GATEWAY_PREFIX), F.lit("")), "/")
+    parts = F.split(F.rtrim(F.replace(topic, F.lit(GATEWAY_PREFIX), F.lit("")), F.lit("/")), "/")
     count = F.size(parts)
     return F.get(parts, 0), F.when(count >= 2, F.get(parts, 1)), count
 

@@ -1,6 +1,6 @@
 -- Distinct topics with site, destination table and message count.
 WITH t AS (
-    SELECT mqtt_topic, string_split(replace(mqtt_topic, 'gateway/', ''), '/') AS parts
+    SELECT mqtt_topic, string_split(rtrim(replace(mqtt_topic, 'gateway/', ''), '/'), '/') AS parts
     FROM scada_batches WHERE mqtt_topic IS NOT NULL
 )
 SELECT mqtt_topic, any_value(parts)[1] AS site_id,

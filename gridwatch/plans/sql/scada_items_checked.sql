@@ -1,7 +1,7 @@
 -- Every exploded SCADA item with its normalised fields and the first failed check.
 -- with: scada_explode, resolved_tag_paths
 WITH i AS (
-    SELECT e.*, string_split(replace(e.mqtt_topic, 'gateway/', ''), '/') AS parts, r.rule_id, r.asset, r.tag_name
+    SELECT e.*, string_split(rtrim(replace(e.mqtt_topic, 'gateway/', ''), '/'), '/') AS parts, r.rule_id, r.asset, r.tag_name
     FROM scada_explode e LEFT JOIN resolved_tag_paths r ON e.ta = r.ta
 )
 SELECT message_id, item_index, parts[2] AS dest_table, parts[1] AS site_id, asset, tag_name,

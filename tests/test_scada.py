@@ -95,3 +95,10 @@ def test_redelivered_messages_count_once(spark):
     assert sorted((r.message_id or "", r.mqtt_topic) for r in got) == [
         ("", "gateway/north/solar"), ("m1", "gateway/north/solar"), ("m1", "gateway/south/solar"),
         ("m2", "gateway/north/solar")]
+
+
+def test_empty_parts_at_a_topics_end_do_not_count(spark):
+    topics = ["gateway/north/solar", "gateway/north/", "gateway/", "/solar", "north//", "a/b/c/"]
+    got = {r.mqtt_topic: (r.site_id, r.dest_table) for r in SC.route_topics(_batches(spark, [(t, "") for t in topics])).collect()}
+    assert got == {"gateway/north/solar": ("north", "solar"), "gateway/north/": ("north", None), "gateway/": ("", None),
+                   "/solar": ("", "solar"), "north//": ("north", None), "a/b/c/": ("a", "b")}
