@@ -2,10 +2,13 @@
 
 Each rule rejects a document if a rate, such as symbols per word, exceeds a
 cutoff. Which cutoffs are safe is decided on labelled documents: for every
-stratum, rule and candidate cutoff, an exact binomial test asks whether good
-documents are rejected more rarely than allowed. Only cutoffs that pass with a
-significance divided by the number of all tests are used, and of these the
-strictest. Thus all chosen cutoffs hold together with the wanted confidence.
+stratum and every set of cutoffs, one for each rule, an exact binomial test
+asks whether all rules together reject good documents more rarely than
+allowed. Of the sets that pass, the strictest is used. The significance is
+divided among all tests, so that the chosen sets hold together with the wanted
+confidence. The few sets with one cutoff for all rules get half of it, which
+proves them with few labels; the many others let a rule that good documents
+often break be loose, or off, while the rest stay strict.
 """
 
 from __future__ import annotations
@@ -81,21 +84,51 @@ def binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
     return F.when(successes >= trials * rate, 1.0).otherwise(F.aggregate(terms, first, add, lambda seen: seen["sum"]))
 
 
+def most_rejected(trials: Column, rate: float, significance: Column) -> Column:
+    """The highest count whose ``binomial_tail`` is within ``significance``; -1 if there is none."""
+    bounds = lambda low, high: F.struct(low.cast("bigint").alias("low"), high.cast("bigint").alias("high"))
+
+    def halve(seen: Column, _step: Column) -> Column:
+        middle = F.floor((seen["low"] + seen["high"]) / 2)
+        return F.when(seen["high"] - seen["low"] <= 1, seen).when(
+            binomial_tail(middle, trials, rate) <= significance, bounds(middle, seen["high"])).otherwise(
+            bounds(seen["low"], middle))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(63)), bounds(F.lit(-1), F.ceil(trials * rate)), halve,
+                       lambda seen: seen["low"])
+
+
 def choose_cutoffs(labelled: DataFrame, limit: float, error: float) -> DataFrame:
     """``(stratum, <a cutoff for each rule>)`` from good documents' rates.
 
     ``labelled`` has ``stratum`` and a column for each rule. All rules together
     reject at most ``limit`` of a stratum's good documents, except with
-    probability ``error`` over all strata. A cutoff is null where none is
-    proven, as with too few labels.
+    probability ``error`` over all strata. A null cutoff turns its rule off.
+    Strata where nothing is proven, as with too few labels, have no row.
     """
-    counts = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}") for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
-    counted = labelled.groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *counts)
-    tests = counted.withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy()) * len(counts))
-    rate = limit / len(RULES)
-    proven = {rule: F.coalesce(*(F.when(binomial_tail(F.col(f"{rule}_{i}"), F.col("good"), rate) * F.col("tests") <= error,
-                                        cutoff) for i, cutoff in enumerate(CUTOFFS))) for rule in RULES}
-    return tests.select("stratum", *(cutoff.alias(rule) for rule, cutoff in proven.items()))
+    off = len(CUTOFFS)
+    levels = [sum((F.col(rule) > cutoff).cast("int") for cutoff in CUTOFFS).alias(f"{rule}_level") for rule in RULES]
+    cells = stored(labelled.groupBy("stratum", *levels).agg(F.count(F.lit(1)).alias("n")), "levels")
+    # A set gives each rule the position of its cutoff; the last set, with all rules off, needs no test.
+    n_sets = (off + 1) ** len(RULES) - 1
+    sets = labelled.sparkSession.range(n_sets).select(*(
+        (F.floor(F.col("id") / (off + 1) ** i) % (off + 1)).cast("int").alias(rule) for i, rule in enumerate(RULES)))
+    strata = cells.groupBy("stratum").agg(F.sum("n").alias("good")).withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))
+    allowed = strata.select(F.col("stratum").alias("of"), "good", *(
+        most_rejected(F.col("good"), limit, error / (2 * tests * F.col("strata"))).alias(name)
+        for name, tests in (("if_even", off), ("if_uneven", n_sets - off))))
+    passes = F.lit(True)
+    for rule in RULES:
+        passes = passes & (F.col(f"{rule}_level") <= F.col(rule))
+    tried = cells.join(F.broadcast(sets), passes).groupBy("stratum", *RULES).agg(F.sum("n").alias("passed"))
+    even = F.greatest(*RULES) == F.least(*RULES)
+    proven = tried.join(F.broadcast(allowed), F.col("stratum").eqNullSafe(F.col("of"))).where(
+        F.col("good") - F.col("passed") <= F.when(even, F.col("if_even")).otherwise(F.col("if_uneven")))
+    # Of equally strict sets, the one that rejects the fewest good documents.
+    order = F.struct(sum(F.col(rule) for rule in RULES).alias("looseness"), (-F.col("passed")).alias("kept"), *RULES)
+    cutoffs = F.array(*(F.lit(cutoff) for cutoff in CUTOFFS))
+    return proven.groupBy("stratum").agg(F.min(order).alias("best")).select(
+        "stratum", *(F.get(cutoffs, F.col(f"best.{rule}")).alias(rule) for rule in RULES))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, limit: float = 0.05, error: float = 0.05, min_words: int = 50,

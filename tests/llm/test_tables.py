@@ -3,7 +3,7 @@ import math
 
 from gridwatch.llm.mixing import mix_sources, plan_mix
 from gridwatch.llm.preferences import format_preferences
-from gridwatch.llm.quality import binomial_tail, judge_quality, measure
+from gridwatch.llm.quality import binomial_tail, choose_cutoffs, judge_quality, measure
 from gridwatch.llm.warc import find_revisits, parse_record, read_bundles, read_record, write_bundles
 from pyspark.sql import functions as F
 
@@ -52,6 +52,20 @@ def test_only_proven_rules_reject(spark, documents):
     assert few[801] and not few[806]
 
 
+def test_languages_with_few_labels_have_rules(spark, documents):
+    good = " ".join(f"w{i}" for i in range(60))
+    langs = ["en", "de", "fr", None] * 300
+    docs = documents([good] * 1200 + [good + " ###" * 30] * 4, lang=langs + langs[:4])
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 1201)], "doc_id bigint, quality int")
+    assert {r.doc_id for r in judge_quality(docs, labels).where("not kept").collect()} == {1201, 1202, 1203, 1204}
+
+
+def test_a_rule_that_good_documents_break_leaves_the_others_strict(spark):
+    rates = spark.range(1000).selectExpr("'en' stratum", "0.0D symbols", "0.0D repeated_lines",
+                                         "if(id % 50 = 0, 0.25D, 0.0D) repeated_words", "if(id % 5 = 0, 0.9D, 0.0D) exclamations")
+    assert [tuple(r) for r in choose_cutoffs(rates, 0.05, 0.05).collect()] == [("en", 0.02, 0.02, 0.02, None)]
+
+
 def test_pages_come_back_from_their_bundles(spark, scratch):
     big = "<p>é</p>\r\n\r\n" * 200
     rows = [(1, "http://a/\n", big), (5, None, big), (3, "http://b/", big), (2, "u", "small"), (4, "u", "small"), (6, "u", None)]
