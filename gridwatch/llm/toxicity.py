@@ -220,9 +220,7 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500, most_clean
           id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Fit on a bounded sample: at most about so many labelled documents, of at most ``longest`` characters."""
     known = labels.where("toxic is not null").select(id_column, (F.col("toxic") > 0).alias("toxic"))
-    sample = sample_classes(known, "toxic", id_column, max(most_toxic, most_clean))
-    share = F.when(F.col("toxic"), most_toxic).otherwise(most_clean) / max(most_toxic, most_clean)
-    sample = sample.where(F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
+    sample = sample_classes(known, "toxic", id_column, {True: most_toxic, False: most_clean})
     short = docs.where(F.length(text_column) <= longest).select(id_column, text_column)
     # The sample's bound is its size parameters; the documents are filtered by it where they are read.
     rows = short.join(F.broadcast(sample), id_column).select(id_column, text_column, "toxic").toArrow().sort_by(

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from gridwatch.llm import toxicity
 from gridwatch.llm.language import drop_unidentified, identify_languages
 from gridwatch.llm.merkle import compare_with_edits, edited_paragraphs
 from gridwatch.llm.pieces import encode_and_decode
@@ -75,3 +76,12 @@ def test_toxicity_finds_gapped_insults(spark, documents):
     assert right > 0.95
     assert [got[300 + i].predicted for i in range(1, 7)] == [1, 1, 0, 0, 0, 0]
     assert {r.score for r in score_toxicity(documents(more), labels.limit(0)).collect()} == {0.5}
+
+
+def test_toxicity_learns_from_all_labels_within_the_bounds(spark, documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (len(texts), int(toxic.sum())))
+    labels = spark.range(1, 301).selectExpr("id doc_id", "int(id <= 60) toxic")
+    docs = documents(["text"] * 300)
+    assert toxicity.train(docs, labels) == (300, 60)
+    n, n_toxic = toxicity.train(docs, labels, most_toxic=60, most_clean=80)
+    assert n_toxic == 60 and 40 < n - n_toxic < 120
