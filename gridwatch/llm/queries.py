@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridwatch.llm.language import identify_languages
 from gridwatch.llm.merkle import compare_with_edits
 from gridwatch.llm.mixing import plan_mix
+from gridwatch.llm.phrases import mine_phrases
 from gridwatch.llm.pieces import encode_and_decode
 from gridwatch.llm.quality import judge_quality
 from gridwatch.llm.simhash import near_duplicates
@@ -79,3 +80,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document the mix of sources takes."""
     return plan_mix(read_corpus(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return mine_phrases(read_corpus(spark, tables_dir, "documents"))

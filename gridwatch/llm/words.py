@@ -20,7 +20,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+#: Bytes hashed at once. The tables of powers are twice as long and stay in memory.
+_BLOCK = 1 << 16
 
 
 @dataclass
@@ -48,12 +49,13 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of each row; ``gaps`` tells for each byte value whether it lies between words."""
     data, offsets = column_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, offsets, none, none, np.zeros(len(offsets), np.int64))
-    space = _SPACE[data]
+    space = gaps[data]
     solid = ~space
     begins, finishes = solid.copy(), solid.copy()
     begins[1:] &= space[:-1]
