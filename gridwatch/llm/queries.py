@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm.language import identify_languages
 from gridwatch.llm.merkle import compare_with_edits
+from gridwatch.llm.minhash import find_near_duplicates
 from gridwatch.llm.mixing import plan_mix
 from gridwatch.llm.phrases import mine_phrases
 from gridwatch.llm.pieces import encode_and_decode
@@ -85,3 +86,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language."""
     return mine_phrases(read_corpus(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count of every document and the group of near copies it belongs to."""
+    return find_near_duplicates(read_corpus(spark, tables_dir, "documents"))
