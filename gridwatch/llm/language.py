@@ -22,14 +22,20 @@ from pyspark.sql import functions as F
 from gridwatch.llm.sampling import held_out, sample_classes
 from gridwatch.llm.words import mix, power_tables
 
-#: Runs of letters; a longer run is scored in parts of this many.
-_WORD = re.compile(r"[^\W\d_]{1,40}")
+_WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = 1e-9
-TABLE_ROWS = 250_000
+#: Chances of longer words can be too small for a float, so these are summed as logarithms.
+LONG = 30
+#: Words a worker remembers, about 10 MB; beyond that the table starts anew.
+TABLE_ROWS = 50_000
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    """Runs of letters in lower case; numbers such as ½ or ² are none."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 def read_pieces(model_path: str) -> list[str]:
@@ -39,6 +45,19 @@ def read_pieces(model_path: str) -> list[str]:
     return sorted({n for n in names if n.lstrip("▁").isalpha() and n == n.lower()})
 
 
+def word_groups(words: list[str], most: int = 8192) -> Iterator[list[str]]:
+    """Parts of a list sorted by length that hold about ``8 * most`` letters and either short or long words only."""
+    group, letters = [], 0
+    for word in words:
+        if group and (letters > 8 * most or len(group) == most or len(group[-1]) <= LONG < len(word)):
+            yield group
+            group, letters = [], 0
+        group.append(word)
+        letters += len(word)
+    if group:
+        yield group
+
+
 class Vocabulary:
     """Finds pieces in many words at once, by hashes of all their short substrings."""
 
@@ -110,6 +129,27 @@ class Lattice:
                 sums[self.node[part] + self.length[part]] += sums[self.node[part]] * chances[part]
         return sums
 
+    def forward_logs(self, logs: np.ndarray) -> np.ndarray:
+        """As ``forward``, from and to logarithms, for words of any length."""
+        sums = np.full((int(self.last[-1]) + 1 if len(self.last) else 0, logs.shape[1]), -np.inf)
+        sums[self.first] = 0.0
+        for low, high in zip(self.steps, self.steps[1:], strict=False):
+            middle = low + int((self.piece[low:high] < 0).sum())
+            for part in (slice(low, middle), slice(middle, high)):
+                to = self.node[part] + self.length[part]
+                sums[to] = np.logaddexp(sums[to], sums[self.node[part]] + logs[part])
+        return sums
+
+    def expected_logs(self, logs: np.ndarray) -> np.ndarray:
+        """As ``expected``, from the logarithms of the chances, for words of any length."""
+        ahead, behind = self.forward_logs(logs)[:, 0], np.full(len(self.first) and int(self.last[-1]) + 1, -np.inf)
+        behind[self.last] = 0.0
+        parts = np.zeros(len(self.node))
+        for low, high in reversed(list(zip(self.steps, self.steps[1:], strict=False))):
+            parts[low:high] = logs[low:high, 0] + behind[self.node[low:high] + self.length[low:high]]
+            np.logaddexp.at(behind, self.node[low:high], parts[low:high])
+        return np.exp(ahead[self.node] + parts - ahead[self.last][self.word])
+
     def expected(self, chances: np.ndarray) -> np.ndarray:
         """How often each edge is expected in its word's segmentations; ``chances`` has one column."""
         ahead, behind = self.forward(chances)[:, 0], np.zeros(len(self.first) and int(self.last[-1]) + 1)
@@ -145,12 +185,14 @@ class LanguageModel:
         if len(self.known) > TABLE_ROWS:
             self.known, self.logs = {}, self.logs[:0]
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
+            new.sort(key=len)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             parts = [self.logs]
-            for at in range(0, len(new), 8192):
-                lattice = self.vocabulary.lattice([f"▁{w}" for w in new[at:at + 8192]])
-                sums = lattice.forward(self.chances[lattice.piece])[lattice.last]
-                parts.append(np.log(np.maximum(sums, 1e-300)))
+            for group in word_groups(new):
+                lattice = self.vocabulary.lattice([f"▁{w}" for w in group])
+                chances = self.chances[lattice.piece]
+                parts.append(lattice.forward_logs(np.log(chances))[lattice.last] if len(group[-1]) > LONG
+                             else np.log(lattice.forward(chances)[lattice.last]))
             self.logs = np.concatenate(parts)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -203,10 +245,17 @@ def train(docs: DataFrame, model_path: str, docs_per_language: int = 500, rounds
         def expect(batches: Iterator[pa.RecordBatch], chances=np.vstack([chances, unknown])) -> Iterator[pa.RecordBatch]:
             vocabulary, counts = Vocabulary(pieces), np.zeros(chances.shape)
             for batch in batches:
-                lattice = vocabulary.lattice([f"▁{w}" for w in batch["word"].to_pylist()])
-                lang = np.array([place[x] for x in batch["lang"].to_pylist()], int)[lattice.word]
-                times = lattice.expected(chances[lattice.piece, lang][:, None]) * np.asarray(batch["n"])[lattice.word]
-                np.add.at(counts, (lattice.piece, lang), times)
+                words, n = batch["word"].to_pylist(), np.asarray(batch["n"])
+                langs, order = np.array([place[x] for x in batch["lang"].to_pylist()], int), sorted(range(len(words)), key=lambda i: len(words[i]))
+                at = 0
+                for group in word_groups([words[i] for i in order]):
+                    rows = np.array(order[at:at + len(group)])
+                    lattice = vocabulary.lattice([f"▁{w}" for w in group])
+                    lang = langs[rows][lattice.word]
+                    own = chances[lattice.piece, lang][:, None]
+                    times = lattice.expected_logs(np.log(own)) if len(group[-1]) > LONG else lattice.expected(own)
+                    np.add.at(counts, (lattice.piece, lang), times * n[rows][lattice.word])
+                    at += len(group)
             piece, lang = np.nonzero(counts[:-1])
             yield pa.record_batch({"k": pa.array(lang.astype(np.int32)), "piece": pa.array(piece.astype(np.int32)),
                                    "n": pa.array(counts[piece, lang])})
@@ -252,7 +301,12 @@ def identify_languages(docs: DataFrame, model_path: str, id_column: str = "doc_i
 
 
 def drop_unidentified(docs: DataFrame, model_path: str, least_score: float = 0.5, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the texts that have no letters or fit several languages about equally."""
+    """``docs`` without the texts that have no letters or fit several languages about equally.
+
+    If no document has a language to learn from, all texts with letters stay.
+    """
     model = train(docs.where(~held_out(id_column)), model_path, id_column=id_column)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(F.col("text"), model)
     return docs.where((found["lang"] != "und") & (found["score"] >= least_score))

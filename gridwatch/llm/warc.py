@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,11 @@ _INDEX = "page_id bigint, file string, frame int, start bigint, length bigint"
 _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
 
 
+def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; Hadoop's names for S3 (``s3a://``) are understood too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """``(page_id, url, payload, digest, refers_to)`` for ``pages(page_id, url, html)``.
 
@@ -71,7 +77,7 @@ def write_bundles(records: DataFrame, folder: str, date: str = "1970-01-01T00:00
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = open_storage(folder)
         files.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         pack, sizes, frame, index = zstandard.ZstdCompressor(level=3), [], bytearray(), []
@@ -130,7 +136,7 @@ def read_frame(file: pa.NativeFile, place: tuple[int, int]) -> bytes:
 
 def read_record(folder: str, file: str, frame: int, start: int, length: int) -> bytes:
     """One record by its index entry, from one frame."""
-    files, root = fs.FileSystem.from_uri(folder)
+    files, root = open_storage(folder)
     with files.open_input_file(f"{root}/{file}") as bundle:
         return read_frame(bundle, seek_table(bundle)[frame])[start:start + length]
 
@@ -157,7 +163,7 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
     """A row for each record in the bundles that ``index`` names, read back frame by frame."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = open_storage(folder)
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             with files.open_input_file(f"{root}/{name}") as bundle:
                 for place in seek_table(bundle):
@@ -167,4 +173,6 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                         rows.append(fields)
                     yield _batch(rows, _RECORD)
 
-    return index.select("file").distinct().mapInArrow(read, _RECORD)
+    # File names are few bytes but much work. With an explicit number adaptive execution does not merge them.
+    tasks = 4 * index.sparkSession.sparkContext.defaultParallelism
+    return index.select("file").distinct().repartition(tasks, "file").mapInArrow(read, _RECORD)

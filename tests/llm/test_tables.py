@@ -4,7 +4,7 @@ import math
 from gridwatch.llm.mixing import mix_sources, plan_mix
 from gridwatch.llm.preferences import format_preferences
 from gridwatch.llm.quality import binomial_tail, choose_cutoffs, judge_quality, measure
-from gridwatch.llm.warc import find_revisits, parse_record, read_bundles, read_record, write_bundles
+from gridwatch.llm.warc import find_revisits, open_storage, parse_record, read_bundles, read_record, write_bundles
 from pyspark.sql import functions as F
 
 
@@ -94,3 +94,12 @@ def test_preferences_share_their_prompt(spark):
     assert [tuple(s) for s in got[1].rejected] == [("<|assistant|>\n", False), ("\n<|end|>\n", True)]
     assert (got[2].prompt_turns, got[2].chosen, got[2].rejected) == (1, [], [])
     assert (got[3].prompt, got[3].chosen, len(got[3].rejected), got[4].prompt_turns) == ("", [], 2, 0)
+
+
+def test_bundles_are_read_by_several_tasks(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(64)], "page_id bigint, url string, html string")
+    index = write_bundles(find_revisits(pages).repartition(16), f"file://{scratch}")
+    found = read_bundles(index, f"file://{scratch}")
+    assert index.select("file").distinct().count() > 4
+    assert found.select(F.spark_partition_id()).distinct().count() > 2 and found.count() == 64
+    assert open_storage("s3a://bucket/folder")[1] == "bucket/folder"
