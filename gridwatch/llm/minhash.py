@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch.llm.components import connected_components
+from gridwatch.llm.sketch import in_sketch, sketch_keys
 from gridwatch.llm.storage import stored
 from gridwatch.llm.words import hash_runs, hash_words, mix, pieces, split_words
 
@@ -35,7 +36,8 @@ CROWD = 1024
 
 _rng = np.random.default_rng(7)
 _SEEDS, _FACTORS = _rng.integers(1, 1 << 63, (2, POSITIONS), np.uint64) | np.uint64(1)
-_SETS = "id bigint, set_key bigint, n_shingles bigint, signature binary, shingles binary"
+_LAST = (1 << 63) - 1
+_SETS = "id bigint, mark bigint, set_key bigint, n_shingles bigint, signature binary"
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -74,10 +76,9 @@ def _describe(shingle_words: int):
             signed = iter(signatures([sets[i] for i in filled]))
             # Equal sets have equal sums of their mixed hashes.
             keys = np.array([mix(s ^ _SEEDS[0]).sum(dtype=np.uint64) for s in sets], np.uint64)
-            yield pa.record_batch([batch["id"], pa.array(mix(keys + sizes.astype(np.uint64)).view(np.int64)), pa.array(sizes),
-                                   pa.array([next(signed).tobytes() if n else None for n in sizes], pa.binary()),
-                                   pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  names=["id", "set_key", "n_shingles", "signature", "shingles"])
+            yield pa.record_batch([batch["id"], batch["mark"], pa.array(mix(keys + sizes.astype(np.uint64)).view(np.int64)),
+                                   pa.array(sizes), pa.array([next(signed).tobytes() if n else None for n in sizes], pa.binary())],
+                                  names=["id", "mark", "set_key", "n_shingles", "signature"])
 
     return describe
 
@@ -175,13 +176,13 @@ def similar_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int)
     return np.nonzero(100 * common.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - common))
 
 
-def _confirm(percent: int):
-    """Exact links among sets that come sorted by family and cell, as stars."""
+def _confirm(percent: int, shingle_words: int):
+    """Exact links among texts that come sorted by family and cell, as stars."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(group: list[tuple]) -> pa.RecordBatch:
             keys = np.array([g[2] for g in group], np.int64)
-            sets = [np.frombuffer(g[4], np.uint64) for g in group]
+            sets = [g[4] for g in group]
             own = np.array([g[3] for g in group])
             # A cell holds one block, or two whose sets are compared across.
             sides = [np.flatnonzero(own == x) for x in np.unique(own)]
@@ -197,8 +198,9 @@ def _confirm(percent: int):
             return _edges(keys, a, b)
 
         group = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for batch in (p for b in batches for p in pieces(b, "text")):
+            known = (batch[c].to_pylist() for c in ("family", "cell", "set_key", "block"))
+            for row in zip(*known, shingle_sets(batch["text"], shingle_words), strict=True):
                 if group and row[:2] != group[0][:2]:
                     yield links(group)
                     group = []
@@ -227,22 +229,36 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int
     so a row with a null id is kept only where no other id stands for it. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    own = stored(texts.mapInArrow(_describe(shingle_words), _SETS).withColumn("row", F.monotonically_increasing_id()), "sets")
+    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("mark"),
+                        F.col(text_column).alias("text"))
+    own = stored(texts.mapInArrow(_describe(shingle_words), _SETS), "signatures")
+    # One text speaks for all that have the same set: that with the smallest id.
+    place = F.struct(F.coalesce("id", F.lit(_LAST)).alias("place"), "mark")
     distinct = stored(own.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature")
-                      .agg(F.min("id").alias("first"), F.min("row").alias("row")), "signatures")
+                      .agg(F.min("id").alias("first"), F.min(place).alias("speaker"))
+                      .select("set_key", "n_shingles", "signature", "first", "speaker.*"), "sets")
     entries = distinct.select("signature", "set_key").mapInArrow(_enter, "bucket bigint, set_key bigint, low bigint, high bigint")
     meetings = (entries.repartition("bucket").sortWithinPartitions("bucket")
                 .mapInArrow(_meet, "a bigint, b bigint"))
     families = connected_components(meetings).select(F.col("node").alias("set_key"), F.col("root").alias("family"))
 
-    members = stored(distinct.join(families, "set_key").select("row", "set_key", "family", "n_shingles"), "families")
+    members = stored(distinct.join(families, "set_key").select("place", "mark", "set_key", "family", "n_shingles"), "families")
     blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).cast("int")
     sizes = members.groupBy("family").agg(blocks.alias("blocks")).hint("rebalance")
-    dealt = (members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-             .withColumn("cell", F.explode(_cells(F.col("blocks"), F.col("block")))))
-    compared = (own.select("row", "shingles").join(dealt, "row").select("family", "cell", "set_key", "block", "shingles")
-                .repartition("family", "cell").sortWithinPartitions("family", "cell").mapInArrow(_confirm(percent), "a bigint, b bigint"))
+    dealt = stored(members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+                   .withColumn("cell", F.explode(_cells(F.col("blocks"), F.col("block"))))
+                   .select("place", "mark", "family", "cell", "set_key", "block"), "cells")
+    # Most texts have no family. They are left out before the others move for the join.
+    shared = docs.sparkSession.sparkContext.broadcast(sketch_keys(dealt, "mark"))
+
+    @F.arrow_udf("boolean")
+    def in_family(marks: pa.Array) -> pa.Array:
+        return pa.array(in_sketch(shared.value, np.asarray(marks)))
+
+    compared = (texts.where(in_family("mark")).withColumn("place", F.coalesce("id", F.lit(_LAST)))
+                .join(dealt, ["place", "mark"])
+                .select("family", "cell", "set_key", "block", "text").repartition("family", "cell")
+                .sortWithinPartitions("family", "cell").mapInArrow(_confirm(percent, shingle_words), "a bigint, b bigint"))
 
     roots = connected_components(compared).withColumnRenamed("node", "set_key")
     rooted = distinct.select("set_key", "first").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))

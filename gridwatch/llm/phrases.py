@@ -22,15 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwatch.llm.sketch import in_sketch, sketch_keys
 from gridwatch.llm.storage import stored
 from gridwatch.llm.words import Words, hash_words, mix, pieces, split_words
 
 #: Units with a rank of their own, and the side of a tile in ranks.
 RANKS, SIDE = 1 << 14, 1 << 10
-#: Bits of the sketch that tells frequent units from others.
-SKETCH_BITS = 24
 #: Pairs counted at once; a tile with an eighth of its cells in pairs counts as dense.
-BUFFER, DENSE = 1 << 21, SIDE * SIDE // 8
+BUFFER, DENSE = 1 << 19, SIDE * SIDE // 8
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -71,11 +70,6 @@ class FrequentUnits:
         self.rank = np.argsort(self.foremost)
         self.sorted = self.foremost[self.rank]
 
-    def maybe(self, keys: np.ndarray) -> np.ndarray:
-        """False only for units that are not frequent."""
-        spot = keys >> np.uint64(64 - SKETCH_BITS)
-        return (self.sketch[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63))) & np.uint64(1) == 1
-
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """Each unit's rank, or -1 behind the foremost."""
         if not len(self.sorted):
@@ -135,7 +129,7 @@ def _count_phrases(length: int, shared):
             if len(units) < 2:
                 continue
             keys, whole = join_units(units, piece)
-            known = frequent.maybe(units)
+            known = in_sketch(frequent.sketch, units)
             use = whole & known[:-1] & known[1:]
             waiting.append(np.stack([keys[use], units[:-1][use], units[1:][use]]))
             held += int(use.sum())
@@ -149,14 +143,9 @@ def _count_phrases(length: int, shared):
 
 
 def _frequent_units(level: DataFrame) -> FrequentUnits:
-    """Of fixed size, whatever the corpus: ``RANKS`` keys and 2^``SKETCH_BITS`` bits."""
+    """Of fixed size, whatever the corpus: ``RANKS`` keys and a sketch."""
     foremost = [r.key for r in level.orderBy(F.desc("n"), "key").limit(RANKS).select("key").collect()]
-    spot = F.shiftrightunsigned("key", 64 - SKETCH_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - SKETCH_BITS}) & 63 as int))")
-    sketch = np.zeros(1 << (SKETCH_BITS - 6), np.int64)
-    for at, bits in level.groupBy(F.shiftright(spot, 6).alias("at")).agg(F.bit_or(bit)).collect():
-        sketch[at] = bits
-    return FrequentUnits(np.array(foremost, np.int64).view(np.uint64), sketch.view(np.uint64))
+    return FrequentUnits(np.array(foremost, np.int64).view(np.uint64), sketch_keys(level, "key"))
 
 
 def _score(length: int) -> Column:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
-#: Chunks a task remembers; beyond that the table starts anew.
-TABLE_ROWS = 250_000
+#: Chunks a worker remembers, about 10 MB; beyond that the table starts anew.
+TABLE_ROWS = 50_000
 
 
 class ChunkEncoder:
@@ -62,14 +62,30 @@ def _encoder(model: bytes) -> ChunkEncoder:
     return ChunkEncoder(model)
 
 
-def encode_and_decode(text: Column, model_path: str) -> Column:
-    """Struct of ``ids`` (array of int) and ``decoded`` (the text those ids give).
+def _read(model_path: str) -> bytes:
+    with open(model_path, "rb") as file:
+        return file.read()
+
+
+def encode(text: Column, model_path: str) -> Column:
+    """The ids of a text, as an array of int.
 
     ``model_path`` is read here and travels with the tasks. Null texts count as
     empty and have no ids.
     """
-    with open(model_path, "rb") as file:
-        model = file.read()
+    model = _read(model_path)
+
+    @F.arrow_udf("array<int>")
+    def convert(column: pa.Array) -> pa.Array:
+        encoder = _encoder(model)
+        return _id_lists([encoder.encode(value.as_py() or "") for value in column])
+
+    return convert(text)
+
+
+def encode_and_decode(text: Column, model_path: str) -> Column:
+    """Struct of ``ids``, as ``encode`` gives them, and ``decoded`` (the text those ids give)."""
+    model = _read(model_path)
 
     @F.arrow_udf("ids array<int>, decoded string")
     def convert(column: pa.Array) -> pa.Array:
@@ -78,8 +94,11 @@ def encode_and_decode(text: Column, model_path: str) -> Column:
         for text in (value.as_py() for value in column):
             parts.append(ids := encoder.encode(text or ""))
             decoded.append(encoder.library.decode(np.frombuffer(ids, np.int32).tolist()) if ids else "")
-        ends = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))
-        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], names=["ids", "decoded"])
+        return pa.StructArray.from_arrays([_id_lists(parts), pa.array(decoded, pa.string())], names=["ids", "decoded"])
 
     return convert(text)
+
+
+def _id_lists(parts: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm.components import connected_components
 from gridwatch.llm.storage import stored
+from gridwatch.llm.words import pieces
 
 BITS = 64
 #: Fingerprints of one bucket compared in one go; larger buckets are cut into blocks.
@@ -53,9 +54,9 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def of_column(column: pa.Array) -> pa.Array:
-        texts = column.cast(pa.large_binary()).to_pylist()
-        found = np.array([fingerprint_bytes(t or b"", shingle_words) for t in texts], np.uint64)
-        return pa.array(found.view(np.int64))
+        found = [fingerprint_bytes(t or b"", shingle_words) for part in pieces(pa.record_batch([column], ["text"]), "text")
+                 for t in part["text"].cast(pa.large_binary()).to_pylist()]
+        return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return of_column(text)
 

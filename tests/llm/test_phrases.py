@@ -48,7 +48,7 @@ def test_dense_and_sparse_tiles_count_alike(monkeypatch):
     left, right = (units[np.minimum(rng.zipf(1.3, 20_000), 3000) - 1] for _ in range(2))
     pairs = np.stack([left * np.uint64(3) + right, left, right])
     want = Counter(zip(left.tolist(), right.tolist(), strict=True))
-    frequent = FrequentUnits(units[:2500], np.zeros(1 << (phrases.SKETCH_BITS - 6), np.uint64))
+    frequent = FrequentUnits(units[:2500], np.zeros(0, np.uint64))
     for dense in (1, 1000, 1 << 40):
         monkeypatch.setattr(phrases, "DENSE", dense)
         found, times = count_pairs(pairs, frequent)
