@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm.language import drop_unidentified
 from gridwatch.llm.mixing import mix_sources
-from gridwatch.llm.pieces import encode_and_decode
+from gridwatch.llm.pieces import encode
 from gridwatch.llm.queries import piece_model_path
 from gridwatch.llm.simhash import drop_near_duplicates
 from gridwatch.llm.storage import read_corpus, stored
@@ -39,10 +39,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return mix_sources(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with its id, language and source."""
-    coded = encode_and_decode(F.col("text"), piece_model_path())
-    return docs.select("doc_id", "lang", "source", coded["ids"].alias("ids"))
+    return docs.select("doc_id", "lang", "source", encode(F.col("text"), piece_model_path()).alias("ids"))
 
 
 STAGES = [
@@ -50,7 +49,7 @@ STAGES = [
     ("near_duplicates", keep_one_of_each_group),
     ("repeated_passages", cut_repeated_passages),
     ("source_mix", mix_to_targets),
-    ("encoding", encode),
+    ("encoding", encode_texts),
 ]
 
 
