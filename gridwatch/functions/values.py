@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 JSON_SPECIALS = ("NaN", "Infinity", "-Infinity")
 _QUOTED_SPECIALS = tuple(f'"{s}"' for s in JSON_SPECIALS)
 #: A decimal number: optional sign, digits with an optional point, exponent.
-_NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _PADDED_NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _PADDED_SPECIAL_SHAPE = r"^\s*([+-]?Infinity|[+-]?NaN)\s*$"
 

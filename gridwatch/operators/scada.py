@@ -192,7 +192,7 @@ def resolve_tags(items: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 # --- normalisation -------------------------------------------------------------
-_WHOLE_NUMBER = r"^[+-]?\d+$"
+_WHOLE_NUMBER = r"^[+-]?\d+\z"
 
 
 def normalize_items(items: DataFrame, rules: DataFrame) -> DataFrame:
