@@ -101,24 +101,16 @@ def latest_per_target(incoming: DataFrame, keys: Sequence[str] = CURRENT_STATE_K
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def upsert_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str] = CURRENT_STATE_KEY) -> DataFrame:
-    """The current-state table after a last-write-wins upsert.
+def current_rows(batches: DataFrame, keys: Sequence[str] = CURRENT_STATE_KEY, batch: str = "batch_id") -> DataFrame:
+    """The current-state table that upserting ``batches`` in order of their numbers gives.
 
-    Matched rows take the incoming measures and ``updated_at`` but keep their
-    stored ``device_type``; new keys are inserted with their own; untouched
-    rows stay as they are. Nothing is merged with stored measures.
+    The last batch with a key decides its measures and ``updated_at``, and the
+    first one its ``device_type``. Nothing is merged with earlier measures.
     """
-    new = latest_per_target(incoming, keys)
-    c, n = current.alias("c"), new.alias("n")
-    cond = [F.col(f"c.{k}") == F.col(f"n.{k}") for k in keys]
-    joined = c.join(n, cond, "full_outer")
-    matched_new = F.col("n.client_slug").isNotNull()
-    out = [F.coalesce(F.col(f"c.{k}"), F.col(f"n.{k}")).alias(k) for k in keys]
-    out.append(F.coalesce(F.col("c.device_type"), F.col("n.device_type")).alias("device_type"))
-    for m in (*MEASURES, "updated_at"):
-        out.append(F.when(matched_new, F.col(f"n.{m}")).otherwise(F.col(f"c.{m}")).alias(m))
-    order = [*HIERARCHY_PARTS, *MEASURES, "updated_at"]
-    return joined.select(*out).select(*order)
+    values = (*MEASURES, "updated_at")
+    rows = batches.groupBy(*keys).agg(F.min_by("device_type", batch).alias("device_type"),
+                                      F.max_by(F.struct(*values), batch).alias("_r"))
+    return rows.select(*keys, "device_type", "_r.*").select(*HIERARCHY_PARTS, *values)
 
 
 def reading_gaps(points: DataFrame, min_gap_ms: int) -> DataFrame:

@@ -19,11 +19,12 @@ from gridwatch.plans import metric_queries as MQ
 from gridwatch.plans import scada_queries as SQ
 from gridwatch.plans.common import read_back, tables
 from gridwatch.session import ensure_checkpoint_dir, ensure_utc, fresh_dir
-from gridwatch.sinks import current_state
 from gridwatch.sinks.entities import entity_rows, write_entities
-from gridwatch.sinks.files import append_table, tiered_stats, windowed_text, write_by_day
+from gridwatch.sinks.files import append_table, tiered_stats, windowed_text, write_batch, write_by_day
 
 HISTORY_COLUMNS = schemas.STATS_HISTORY.fieldNames()
+#: Number of the batch that a current-state table starts with.
+SEED_BATCH = -1
 
 
 def _written(spark: SparkSession, df: DataFrame, label: str, partition_by=(), shards=None) -> DataFrame:
@@ -191,9 +192,18 @@ def device_upsert_into(spark: SparkSession, tables_dir: str, table: str, batch_i
     return upsert_current_into(spark, R.hierarchy_stat_rows(points, keep_order_columns=True), table, batch_id)
 
 
-def upsert_current_into(spark: SparkSession, incoming: DataFrame, table: str, batch_id: int,
-                        writer: str = "") -> DataFrame:
-    """Apply one upsert batch of ``writer`` to the current-state table at ``table``."""
-    version = current_state.apply_batch(spark, table, schemas.STATS_CURRENT, batch_id,
-                                        lambda before: R.upsert_rows(before, incoming), writer=writer)
-    return current_state.read_state(spark, table, schemas.STATS_CURRENT, version)
+def seed_current(rows: DataFrame, table: str) -> None:
+    """Create a current-state table at ``table`` that holds ``rows``."""
+    write_batch(rows, table, SEED_BATCH)
+
+
+def upsert_current_into(spark: SparkSession, incoming: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Apply one upsert batch to the current-state table at ``table``; returns the table.
+
+    Only the incoming rows are written, into a folder of the batch. A repeated
+    batch replaces its own rows, and the largest number wins, so numbers grow
+    over the table's life.
+    """
+    write_batch(R.latest_per_target(incoming).select(*schemas.STATS_CURRENT.fieldNames()), table, batch_id)
+    stored = T.StructType([*schemas.STATS_CURRENT.fields, T.StructField("batch_id", T.LongType())])
+    return R.current_rows(spark.read.schema(stored).parquet(table))

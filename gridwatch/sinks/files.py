@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridwatch.sinks.keyed_log import cluster_for_write
+from gridwatch.sinks.partitions import write_partitions
 
 DAY_COLUMN = "day"
 
@@ -104,10 +104,7 @@ def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequenc
     Overwriting the batch's folder makes a replayed batch replace, not
     duplicate, its earlier attempt; readers see ``batch_id`` as a column.
     """
-    writer = cluster_for_write(df, partition_by).write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{target}/batch_id={batch_id}")
+    write_partitions(df, f"{target}/batch_id={batch_id}", "overwrite", partition_by, fmt)
 
 
 def tiered_stats(stats: DataFrame, full_target: str, hot_target: str, hot_names: Sequence[str],

@@ -4,7 +4,7 @@ from gridwatch import schemas
 from gridwatch.operators import records as R
 from gridwatch.operators import stats as S
 from gridwatch.plans.sink_queries import read_history
-from gridwatch.sinks import current_state
+from gridwatch.plans.sink_queries import seed_current, upsert_current_into
 from gridwatch.sinks.files import write_by_day
 from helpers import ts
 
@@ -45,23 +45,16 @@ def test_hierarchy_rows_and_rejects(spark):
 
 def test_upsert_last_write_wins_and_keeps_device_type(spark, scratch):
     table = f"{scratch}/current"
-    current_state.seed(spark, table, spark.createDataFrame([], schemas.STATS_CURRENT), schemas.STATS_CURRENT)
+    seed_current(spark.createDataFrame([], schemas.STATS_CURRENT), table)
 
-    def apply(key, count, batch, writer=""):
+    def apply(key, count, batch):
         incoming = R.hierarchy_stat_rows(spark.createDataFrame([_keyed(key, count)], KEYED), keep_order_columns=True)
-        current_state.apply_batch(spark, table, schemas.STATS_CURRENT, batch, lambda before: R.upsert_rows(before, incoming),
-                                  writer=writer)
-
-    apply("c.p.inv.s.POWER", 2, 0)
-    apply("c.p.meter.s.POWER", 3, 1)
-    apply("c.p.meter.s.POWER", 3, 1)   # a replayed batch changes nothing
-    rows = current_state.read_state(spark, table, schemas.STATS_CURRENT).collect()
-    assert [(r.device_type, r["count"]) for r in rows] == [("inv", 3)]
-    assert current_state.committed_versions(spark, table) == [0, 1, 2]
-    apply("c.p.inv.s.POWER", 7, 0, "new checkpoint")   # numbers start again, the batch is new
-    apply("c.p.inv.s.POWER", 9, 0, "new checkpoint")
-    rows = current_state.read_state(spark, table, schemas.STATS_CURRENT).collect()
-    assert [r["count"] for r in rows] == [7]
+        return sorted((r.device_type, r.stream_name, r["count"]) for r in upsert_current_into(spark, incoming, table, batch).collect())
+
+    assert apply("c.p.inv.s.POWER", 2, 0) == [("inv", "POWER", 2)]
+    assert apply("c.p.meter.s.POWER", 3, 1) == [("inv", "POWER", 3)]
+    assert apply("c.p.meter.s.POWER", 3, 1) == [("inv", "POWER", 3)]  # a repeated batch changes nothing
+    assert apply("c.p.meter.s.TEMP", 1, 2) == [("inv", "POWER", 3), ("meter", "TEMP", 1)]
 
 
 def test_truncate_replaces_only_its_days(spark, scratch):
