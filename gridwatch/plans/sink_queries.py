@@ -20,7 +20,7 @@ from gridwatch.plans import scada_queries as SQ
 from gridwatch.plans.common import read_back, tables
 from gridwatch.session import ensure_checkpoint_dir, ensure_utc, fresh_dir
 from gridwatch.sinks.entities import entity_rows, write_entities
-from gridwatch.sinks.files import append_table, tiered_stats, windowed_text, write_batch, write_by_day
+from gridwatch.sinks.files import append_table, read_windowed_text, tiered_stats, windowed_text, write_batch, write_by_day
 
 HISTORY_COLUMNS = schemas.STATS_HISTORY.fieldNames()
 #: Number of the batch that a current-state table starts with.
@@ -91,10 +91,7 @@ def windowed_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     run = fresh_dir(spark, "text-export")
     windowed_text(SQ.windowed_lines(spark, tables_dir), f"{run}/text")
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("day", T.StringType()),
-                           T.StructField("window_label", T.StringType())])
-    back = spark.read.schema(schema).text(f"{run}/text")
-    return back.select("day", "window_label", F.col("value").alias("line"))
+    return read_windowed_text(spark, f"{run}/text")
 
 
 def frequent_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

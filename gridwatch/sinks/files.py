@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,13 +90,32 @@ def write_by_day(df: DataFrame, target: str, mode: str = "append", fmt: str = "p
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(target)
 
 
+#: What a line of a text file can't hold, with its escape; the escape sign itself comes first.
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+
 def windowed_text(lines: DataFrame, target: str) -> None:
-    """One text output per ``day`` and ``window_label``, one line per row."""
-    (lines.select("day", "window_label", F.col("line").alias("value"))
+    """One text output per ``day`` and ``window_label``, one line per row.
+
+    Line breaks within a row are percent-encoded, as are percent signs; ``read_windowed_text`` undoes it.
+    """
+    line = F.col("line")
+    for sign, escape in _ESCAPES:
+        line = F.replace(line, F.lit(sign), F.lit(escape))
+    (lines.select("day", "window_label", line.alias("value"))
      .hint("rebalance", "day", "window_label")
      .write.mode("append").partitionBy("day", "window_label").text(target))
 
 
+def read_windowed_text(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that ``windowed_text`` wrote: ``day``, ``window_label`` and ``line``."""
+    line = F.col("value")
+    for sign, escape in reversed(_ESCAPES):
+        line = F.replace(line, F.lit(escape), F.lit(sign))
+    stored = spark.read.schema("value string, day string, window_label string").text(target)
+    return stored.select("day", "window_label", line.alias("line"))
+
+
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> None:
     """Write one micro-batch into its own ``batch_id=<n>`` folder of ``target``.

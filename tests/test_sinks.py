@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridwatch.sinks.entities import entity_rows, write_entities
-from gridwatch.sinks.files import windowed_text
+from gridwatch.sinks.files import read_windowed_text, windowed_text
 from helpers import ts
 
 
@@ -35,3 +35,10 @@ def test_windowed_text_outputs_one_folder_per_window(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
     folders = sorted(os.listdir(os.path.join(target, "day=20191029")))
     assert len(folders) == 2 and all(f.startswith("window_label=scada-") for f in folders)
+
+
+def test_text_lines_come_back_with_their_line_breaks(spark, scratch):
+    lines = ["plain", "two\nlines\r\n", "50 % %0A %250A", "", "\n"]
+    rows = spark.createDataFrame([("20240305", "x-12:00-12:15", line) for line in lines], "day string, window_label string, line string")
+    windowed_text(rows, f"{scratch}/text")
+    assert sorted(r.line for r in read_windowed_text(spark, f"{scratch}/text").collect()) == sorted(lines)
