@@ -121,12 +121,16 @@ def train_svm(features: np.ndarray, labels: np.ndarray, importance: np.ndarray,
 
 @dataclass
 class ToxicityModel:
-    """A weight per letter triple, the offset, and the curve from the worst word to a probability."""
+    """A weight per letter triple, the offset, and the curve from the worst word to a probability.
+
+    ``lean`` shifts the curve; alone, it is the logarithm of the odds that any text is toxic.
+    """
 
     weights: np.ndarray
     offset: float
     slope: float
     middle: float
+    lean: float = 0.0
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The machine's value for each text's worst word; the lowest finite one for texts without words."""
@@ -136,7 +140,7 @@ class ToxicityModel:
         return found
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.worst(texts) - self.middle), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * (self.worst(texts) - self.middle) + self.lean, -30, 30)))
 
 
 def landmark_basis(words: list[str]) -> np.ndarray:
@@ -162,8 +166,13 @@ def _clean(word: str) -> str:
 
 
 def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int = 8) -> ToxicityModel:
-    """Learn from texts whose labels (0 or 1) hold for some sentence of a toxic and every one of a clean text."""
-    nothing = ToxicityModel(np.zeros(CLASSES ** 3, np.float32), 0.0, 0.0, 0.0)
+    """Learn from texts whose labels (0 or 1) hold for some sentence of a toxic and every one of a clean text.
+
+    If no word tells the two apart, every text gets about the share of toxic labels as its score.
+    """
+    # One more toxic text and two more clean ones keep the share below a half where there are no labels.
+    odds = (toxic.sum() + 1) / (len(texts) - toxic.sum() + 2)
+    nothing = ToxicityModel(np.zeros(CLASSES ** 3, np.float32), 0.0, 0.0, 0.0, float(np.log(odds)))
     if not 0 < toxic.sum() < len(texts):
         return nothing
     split = [sorted({w for s in re.split(r"[.!?\n]", t) for x in s.split() if len(w := _clean(x)) > 2}) for t in texts]
@@ -179,7 +188,9 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int =
     value = np.where(own > usual, one * np.log(np.maximum(own, 1e-9) / usual)
                      + two * np.log(np.maximum(1 - own, 1e-9) / (1 - usual)), 0.0)
     # With so many words, some seem telling by chance; only words beyond that can be witnesses.
-    telling = value > np.log(len(names))
+    # Few toxic texts cannot get there, so for them half the distance has to do.
+    bar = np.log(len(names))
+    telling = value > (bar if (value > bar).any() else bar / 2)
     witness = lambda value, k: np.array([d[value[d].argmax()] for d, y in zip(docs, toxic, strict=True) if y == k and len(d)], int)
     marks = [i for i, _ in Counter(i for i in witness(value, 1).tolist() if telling[i]).most_common(landmarks)]
     if not marks:
@@ -250,7 +261,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
                    **settings) -> DataFrame:
     """``(id, held_out, score, predicted)`` for every row; labels of held-out rows are not used.
 
-    Without labels of both kinds all scores are 0.5.
+    Where the labels teach nothing, all scores are the share of toxic ones, and below 0.5 without labels.
     """
     model = train(docs, labels.where(~held_out(id_column)), id_column=id_column, text_column=text_column, **settings)
     scored = docs.select(F.col(id_column), held_out(id_column).alias("held_out"), toxicity(F.col(text_column), model).alias("score"))

@@ -75,7 +75,7 @@ def test_toxicity_finds_gapped_insults(spark, documents):
     right = np.mean([got[i].predicted == bad for i, bad in enumerate(toxic, 1) if got[i].held_out])
     assert right > 0.95
     assert [got[300 + i].predicted for i in range(1, 7)] == [1, 1, 0, 0, 0, 0]
-    assert {r.score for r in score_toxicity(documents(more), labels.limit(0)).collect()} == {0.5}
+    assert {r.predicted for r in score_toxicity(documents(more), labels.limit(0)).collect()} == {0}
 
 
 def test_toxicity_learns_from_all_labels_within_the_bounds(spark, documents, monkeypatch):
