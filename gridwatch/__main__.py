@@ -14,11 +14,12 @@ import argparse
 import inspect
 import sys
 
-from gridwatch.plans import (device_queries, history_queries, metric_queries, scada_queries, sink_queries,
-                             stream_queries)
+from gridwatch.plans import (device_queries, history_queries, metric_queries, plant_queries, scada_queries,
+                             sink_queries, stream_queries)
 from gridwatch.session import build_session
 
-_MODULES = (stream_queries, sink_queries, metric_queries, scada_queries, device_queries, history_queries)
+_MODULES = (stream_queries, sink_queries, metric_queries, scada_queries, device_queries, history_queries,
+            plant_queries)
 
 
 def jobs() -> dict[str, object]:
