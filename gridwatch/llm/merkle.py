@@ -3,15 +3,18 @@
 A paragraph is a line, and its digest covers its exact text. A section is a
 run of paragraphs that ends where a paragraph's digest says so; thus an
 insertion moves the borders of its own section only. The root is the digest of
-the sections' digests: equal roots mean equal texts. Where roots differ, the
-branches that differ lead to the edited paragraphs. How alike two texts are is
-measured one level further down, on short runs of words within paragraphs, so
-that texts of a single paragraph can be compared too.
+the sections' digests: equal roots mean equal texts.
+
+Below each paragraph lie hashes of its pieces, some 60 bytes each, which end where
+the bytes before say so. Two trees are compared from the root down: branches that both
+have are passed over whole, and only those that differ are opened. How alike two
+texts are is the share of bytes in branches that both trees have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import blake2b, sha256
 
 import numpy as np
@@ -19,74 +22,124 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.llm.words import hash_words, mix, pieces, split_words
+from gridwatch.llm.words import Words, column_bytes, hash_words, mix, pieces
 
 _FIRST = -(1 << 63)
+#: A piece ends after eight bytes whose hash has these bits all zero, and after ``_LONGEST`` bytes.
+_ENDS, _LONGEST = np.uint64(63), 256
 
 
-def _digest(data: bytes) -> bytes:
-    return blake2b(data, digest_size=16).digest()
+@dataclass
+class Level:
+    """Nodes of one level of several trees: their hashes, parents, texts, and bytes below them."""
 
+    keys: np.ndarray
+    parents: np.ndarray
+    rows: np.ndarray
+    sizes: np.ndarray
 
-def tree(text: str) -> list[list[bytes]]:
-    """The paragraphs' digests, by section."""
-    sections, own = [], []
-    for paragraph in text.split("\n"):
-        own.append(_digest(paragraph.encode()))
-        if own[-1][0] < 32:
-            sections.append(own)
-            own = []
-    return [*sections, own] if own else sections
 
+@dataclass
+class Trees:
+    """Merkle trees of several texts, with sections, paragraphs and pieces as levels."""
 
-def root(sections: list[list[bytes]]) -> str:
-    return _digest(b"".join(_digest(b"".join(section)) for section in sections)).hex()
+    roots: list[str]
+    levels: tuple[Level, Level, Level]
 
 
-def edited_paragraphs(old: str, new: str) -> list[int]:
-    """Numbers of the paragraphs of ``new`` that lie in no branch of ``old``.
+def _digest(data: bytes) -> bytes:
+    return blake2b(data, digest_size=16).digest()
+
 
-    Sections that both trees have are passed over whole.
+def _keys(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), np.uint64)[::2]
+
+
+def _piece_starts(data: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Where pieces begin; ``lines`` are the beginnings of paragraphs, which depend on nothing before them."""
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(data) - 7, 1 << 20):
+        count = min(1 << 20, len(data) - 7 - at)
+        eight = np.ndarray((count,), np.uint64, np.ascontiguousarray(data[at:at + count + 7]), strides=(1,))
+        found.append(np.flatnonzero(mix(eight) & _ENDS == 0) + at + 8)
+    ends = np.concatenate(found)
+    ends = ends[ends < len(data)]
+    starts = np.union1d(lines, ends[ends - lines[np.searchsorted(lines, ends, "right") - 1] >= 8])
+    parts = -(-np.diff(np.append(starts, len(data))) // _LONGEST)
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.repeat(starts, parts) + place * _LONGEST
+
+
+def build_trees(texts: list[str]) -> Trees:
+    """The Merkle tree of each text."""
+    roots, sections, section_rows, paragraphs, parents, lengths = [], [], [], [], [], []
+    for row, text in enumerate(texts):
+        first, begin = len(sections), len(paragraphs)
+        lines = text.encode().split(b"\n")
+        for number, line in enumerate(lines, 1):
+            paragraphs.append(_digest(line))
+            parents.append(len(sections))
+            lengths.append(len(line) + (number < len(lines)))
+            if paragraphs[-1][0] < 32 or number == len(lines):
+                sections.append(_digest(b"".join(paragraphs[begin:])))
+                section_rows.append(row)
+                begin = len(paragraphs)
+        roots.append(_digest(b"".join(sections[first:])).hex())
+    rows, parents, sizes = np.array(section_rows, np.int64), np.array(parents, np.int64), np.array(lengths, np.int64)
+    data, offsets = column_bytes(pa.array(texts, pa.string()))
+    begins, filled = np.cumsum(sizes) - sizes, np.flatnonzero(sizes)
+    starts = _piece_starts(data, begins[filled]) if len(filled) else begins[filled]
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    owners = filled[np.searchsorted(begins[filled], starts, "right") - 1] if len(filled) else filled
+    hashes = hash_words(Words(data, offsets, starts, ends, np.searchsorted(starts, offsets)))
+    return Trees(roots, (
+        Level(_keys(sections), rows, rows, np.bincount(parents, sizes, len(sections))),
+        Level(_keys(paragraphs), parents, rows[parents], sizes),
+        Level(hashes, owners, rows[parents][owners], ends - starts)))
+
+
+def _told_apart(level: Level, nodes: np.ndarray) -> np.ndarray:
+    """A key for each node that equals that of one node at most in each other tree, also where nodes repeat."""
+    keys = mix(level.keys[nodes] + mix(level.rows[nodes].astype(np.uint64)))
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    place = np.arange(len(keys))
+    repeats = place - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1])[:len(keys)], place, 0))
+    keys[order] = mix(ranked + repeats.astype(np.uint64))
+    return keys
+
+
+def descend(old: Trees, new: Trees) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level the nodes of ``new`` below differing branches: those that ``old`` has there too, and the others."""
+    differ = np.array([a != b for a, b in zip(old.roots, new.roots, strict=True)], bool)
+    open_old, open_new = differ, differ
+    for a, b in zip(old.levels, new.levels, strict=True):
+        i, j = np.flatnonzero(open_old[a.parents]), np.flatnonzero(open_new[b.parents])
+        _, both_old, both_new = np.intersect1d(_told_apart(a, i), _told_apart(b, j), assume_unique=True, return_indices=True)
+        open_old, open_new = np.zeros(len(a.keys), bool), np.zeros(len(b.keys), bool)
+        open_old[i], open_new[j] = True, True
+        open_old[i[both_old]], open_new[j[both_new]] = False, False
+        yield j[both_new], np.flatnonzero(open_new)
+
+
+def likeness(old: Trees, new: Trees) -> np.ndarray:
+    """Share of bytes in branches that both trees of each pair have, in any order.
+
+    It is 1 for equal texts and 0 for texts with nothing in common.
     """
-    before = tree(old)
-    known, leaves = {_digest(b"".join(s)) for s in before}, {p for s in before for p in s}
-    found, at = [], 0
-    for section in tree(new):
-        if _digest(b"".join(section)) not in known:
-            found += [at + i for i, paragraph in enumerate(section) if paragraph not in leaves]
-        at += len(section)
-    return found
-
-
-def _runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and word count of each short run of words; the words of each row."""
-    words = split_words(pa.array(texts, pa.string()))
-    hashes, rows = hash_words(words), words.rows()
-    if not len(hashes):
-        return rows, hashes, rows, np.zeros(len(texts), np.int64)
-    lines = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
-    # A run ends with its paragraph, or after a word whose hash says so.
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[:-1] & np.uint64(3) == 0) | (lines[1:] != lines[:-1]) | (rows[1:] != rows[:-1])
-    starts = np.flatnonzero(new)
-    lengths = np.diff(np.append(starts, len(hashes)))
-    place = np.arange(len(hashes)) - np.repeat(starts, lengths)
-    runs = np.add.reduceat(mix(hashes + place.astype(np.uint64)), starts)
-    return rows[starts], runs, lengths, np.diff(words.first)
-
-
-def likeness(one: list[str], two: list[str]) -> np.ndarray:
-    """Share of words in runs that both texts of each pair have, counted as often as both have them."""
-    sides = []
-    for texts in (one, two):
-        rows, runs, lengths, total = _runs(texts)
-        key, first, times = np.unique(mix(runs + rows.astype(np.uint64)), return_index=True, return_counts=True)
-        sides.append((key, times, rows[first], lengths[first], total))
-    (a, times_a, rows, lengths, total_a), (b, times_b, _, _, total_b) = sides
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    common = np.bincount(rows[i], np.minimum(times_a[i], times_b[j]) * lengths[i], len(one))
-    alike = 2 * common / np.maximum(total_a + total_b, 1)
-    return np.where([x == y for x, y in zip(one, two, strict=True)], 1.0, alike)
+    n = len(old.roots)
+    total = sum(np.bincount(t.levels[0].rows, t.levels[0].sizes, n) for t in (old, new))
+    common = np.zeros(n)
+    for level, (both, _) in zip(new.levels, descend(old, new), strict=True):
+        common += np.bincount(level.rows[both], level.sizes[both], n)
+    same = np.array([a == b for a, b in zip(old.roots, new.roots, strict=True)], bool)
+    return np.where(same, 1.0, np.minimum(2 * common / np.maximum(total, 1), 1.0))
+
+
+def edited_paragraphs(old: str, new: str) -> list[int]:
+    """Numbers of the paragraphs of ``new`` that lie in no branch of ``old``."""
+    _, (_, edited), _ = descend(build_trees([old]), build_trees([new]))
+    return edited.tolist()
 
 
 def follow(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,14 +195,15 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
             pairs = [(a, b) for a, b in zip(rows, rows[1:], strict=False) if not a["guest"]]
             own, following = [a["text"] for a, _ in pairs], [b["text"] for _, b in pairs]
             edited = [a[:len(a) - len(a) // 3] + b[:len(a) // 3] for a, b in zip(own, following, strict=True)]
+            trees, edited_trees = build_trees(own), build_trees(edited)
             yield pa.record_batch({
                 id_column: pa.array([a["id"] for a, _ in pairs], pa.int64()),
                 "n_chars": pa.array([len(t) for t in own], pa.int64()),
                 "edited_sha256": pa.array([sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-                "fingerprint": pa.array([root(tree(t)) for t in own], pa.string()),
-                "edited_fingerprint": pa.array([root(tree(t)) for t in edited], pa.string()),
-                "near_edited": pa.array(likeness(own, edited), pa.float64()),
-                "near_next": pa.array(likeness(own, following), pa.float64()),
+                "fingerprint": pa.array(trees.roots, pa.string()),
+                "edited_fingerprint": pa.array(edited_trees.roots, pa.string()),
+                "near_edited": pa.array(likeness(trees, edited_trees), pa.float64()),
+                "near_next": pa.array(likeness(trees, build_trees(following)), pa.float64()),
             })
 
     return follow(docs, id_column, text_column).mapInArrow(compare, (

@@ -1,13 +1,14 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 from gridwatch.llm import toxicity
 from gridwatch.llm.language import drop_unidentified, identify_languages
-from gridwatch.llm.merkle import compare_with_edits, edited_paragraphs
+from gridwatch.llm.merkle import build_trees, compare_with_edits, edited_paragraphs, likeness
 from gridwatch.llm.pieces import encode_and_decode
 from gridwatch.llm.toxicity import score_toxicity
 from pyspark.sql import functions as F
@@ -63,6 +64,30 @@ def test_edits_against_brute_force(documents):
     assert edited_paragraphs(texts[0], "\n".join([*lines[:3], "new", *lines[3:]])) == [3]
 
 
+def _line_share(old, new):
+    """Share of bytes in lines that both texts have, counted as often as both have them."""
+    weigh = lambda lines: sum((len(line) + 1) * n for line, n in lines.items())
+    return 2 * weigh(Counter(old) & Counter(new)) / (weigh(Counter(old)) + weigh(Counter(new)))
+
+
+def test_likeness_comes_from_the_branches_of_two_trees():
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    # Short lines are single pieces, so a listing of lines tells the exact likeness.
+    known = [word(5) for _ in range(60)]
+    old = [[*rng.choices(known, k=rng.randint(1, 200)), ""] for _ in range(40)]
+    new = [[*rng.choices(known, k=20), *lines[rng.randint(0, 20):]] for lines in old]
+    got = likeness(build_trees(["\n".join(t) for t in old]), build_trees(["\n".join(t) for t in new]))
+    assert got == pytest.approx([_line_share(a[:-1], b[:-1]) for a, b in zip(old, new, strict=True)])
+    # One long word of which a third is replaced, also where it repeats one letter.
+    long, same = word(6000), "x" * 6000
+    trees = build_trees([long, same, long, "", " \n", "a"])
+    others = build_trees([long[:4000] + word(2000), same[:4000] + word(2000), word(6000), "", "\n ", ""])
+    assert likeness(trees, others) == pytest.approx([2 / 3, 2 / 3, 0, 1, 1, 0], abs=0.05)
+    # A tree does not depend on the texts beside it.
+    assert build_trees([same, long]).roots[1] == trees.roots[0]
+
+
 def test_toxicity_finds_gapped_insults(spark, documents):
     # Made-up texts; the insults serve the test only.
     rng = random.Random(6)
