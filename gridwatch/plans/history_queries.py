@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridwatch.operators import deviations as D
 from gridwatch.operators import stats as S
 from gridwatch.plans.common import tables
 
@@ -25,3 +26,8 @@ def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restamp_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows with bounds replaced by the UTC day of their start."""
     return S.restamp_to_day(_history(spark, tables_dir))
+
+
+def history_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each stored window from what is usual for its series at that hour, to spot faults."""
+    return D.history_deviations(_history(spark, tables_dir))

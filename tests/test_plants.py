@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from gridwatch import schemas
 from gridwatch.operators import metrics as M
+from gridwatch.operators.deviations import history_deviations
 from gridwatch.operators.latest import latest_value
-from gridwatch.operators.plants import inverter_peer_comparison, power_with_irradiation
+from gridwatch.operators.plants import (daily_plant_report, inverter_peer_comparison, inverter_status_log, meter_energy_by_day,
+                                        plant_power_profile, power_with_irradiation, turbine_power_curve)
+from gridwatch.operators.records import point_stats
 from gridwatch.operators.reconcile import compare_windows, count_differences, missing_windows
 from gridwatch.operators.retries import count_deliveries, count_deliveries_stream, removed_retries
 from gridwatch.plans.stream_queries import stream_history_into
 from gridwatch.sinks.day_loads import load_days, load_stream, read_days
 from gridwatch.sinks.files import append_stream
+from gridwatch.streaming.jobs import point_totals, start_point_totals
 from gridwatch.streaming.watermark import end_input, with_end_of_input
 from helpers import message, metric_log, ts
 from test_streaming import _land
@@ -61,6 +65,77 @@ def test_peers_of_an_odd_even_and_single_number_of_inverters(spark):
     assert got == {"a": (2, 12.5, 25.0, 0.5), "b": (2, 30.0, 25.0, 1.2), "c": (1, 60.0, 30.0, 2.0), "d": (1, -1.0, -2.0, None), "e": (1, -3.0, -2.0, None)}
 
 
+DAY = 24 * 60
+
+
+def test_daily_report_counts_inverters_that_are_silent_today(spark):
+    rows = [("t", "a", "DAILY_YIELD", 5.0, 0), ("t", "a", "DAILY_YIELD", 9.0, 60), ("t", "b", "DAILY_YIELD", 2.0, 0),
+            ("t", "a", "DAILY_YIELD", 1.0, DAY), ("t", "s", "IRRADIATION", 100.0, 0), ("t", "s", "IRRADIATION", 300.0, 1),
+            ("t", "s", "IRRADIATION", 50.0, 2 * DAY), ("u", "s", "IRRADIATION", 7.0, 0), ("t", "NA", "DAILY_YIELD", 99.0, 0)]
+    got = {(r.source_key, r.day.day): r[2:] for r in daily_plant_report(_readings(spark, rows)).collect()}
+    assert got == {("t", 5): (11.0, 2, 2, 200.0, 300.0), ("t", 6): (1.0, 1, 2, None, None),
+                   ("t", 7): (None, 0, 2, 50.0, 50.0), ("u", 5): (None, 0, 0, 7.0, 7.0)}
+
+
+def test_status_periods_go_on_over_midnight(spark):
+    codes = [(0, 1.0), (60, 1.0), (900, 1.0), (900, 2.0), (901, -0.0), (3 * DAY, 0.0), (3 * DAY + 1, 1.0)]
+    got = inverter_status_log(_readings(spark, [("t", "a", "SOLAR_STATUS", v, at) for at, v in codes])).orderBy("started").collect()
+    at = lambda minutes: NOON + timedelta(minutes=minutes)
+    assert [r[2:] for r in got] == [(at(0), 1.0, at(60), at(900), 2), (at(900), 2.0, at(900), at(901), 1),
+                                    (at(901), 0.0, at(3 * DAY), at(3 * DAY + 1), 2), (at(3 * DAY + 1), 1.0, at(3 * DAY + 1), None, 1)]
+
+
+def test_energy_is_spread_over_days_without_readings(spark):
+    counts = [(0, 100.0), (60, 110.0), (2 * DAY + 60, 158.0), (2 * DAY + 120, 3.0), (3 * DAY, 1.0), (3 * DAY + 1, 5.0)]
+    got = meter_energy_by_day(_readings(spark, [("t", "m", "Wh_DELIVERED", v, at) for at, v in counts])).orderBy("day").collect()
+    # The rise of 48 takes 48 hours: 11 on the first day, 24 on the next, 13 on the third.
+    assert [(r.day.day, r.readings, r.resets) for r in got] == [(5, 2, 0), (6, 0, 0), (7, 2, 1), (8, 2, 1)]
+    assert [r.energy for r in got] == pytest.approx([21, 24, 13, 4])
+
+
+def test_power_profile_carries_a_device_for_an_hour(spark):
+    power = lambda device, value, at: ("t", device, "ACTIVE_POWER", value, at)
+    rows = [power("a", 1.0, 0), power("a", 3.0, 1), power("b", 10.0, 0), power("b", 20.0, 30), power("a", 4.0, 120)]
+    got = plant_power_profile(_readings(spark, rows)).orderBy("ts").collect()
+    assert [r.ts for r in got] == [NOON + timedelta(minutes=15 * i) for i in range(9)]
+    assert [r[2:] for r in got] == [(12.0, 2, 0), (12.0, 0, 2), (22.0, 1, 1), (22.0, 0, 2), (22.0, 0, 2), (20.0, 0, 1),
+                                    (20.0, 0, 1), (None, 0, 0), (4.0, 1, 0)]
+
+
+def test_power_curve_compares_a_turbine_with_its_site(spark):
+    pairs = [("a", 12.49, 10.0), ("a", 12.0, 20.0), ("b", 12.1, 60.0), ("a", 12.4999999, 5.0), ("a", -0.2, 0.0), ("b", 3.0, None)]
+    rows = [("s", asset, NOON + timedelta(minutes=15 * i), tag, value) for i, (asset, wind, power) in enumerate(pairs)
+            for tag, value in (("WindSpeed", wind), ("ActivePower", power), ("windspeed", 99.0)) if value is not None]
+    curve = turbine_power_curve(spark.createDataFrame(rows, "site_id string, asset string, ts timestamp, tag_name string, mean double"))
+    got = {(r.asset, r.wind_bin): (r.windows, round(r.mean_wind, 6), r.mean_power, r.site_power) for r in curve.collect()}
+    assert got == {("a", 12.0): (2, 12.245, 15.0, 30.0), ("b", 12.0): (1, 12.1, 60.0, 30.0),
+                   ("a", 12.5): (1, 12.5, 5.0, 5.0), ("a", -0.5): (1, -0.2, 0.0, 0.0)}
+
+
+def test_deviation_from_the_same_hour_of_earlier_days(spark):
+    window = lambda days, minutes, mean, n=1: ("t", "a", NOON + timedelta(days=days, minutes=minutes), NOON, n, mean, 0.0, n * mean, *[0.0] * 4, "x")
+    rows = [window(0, 0, 1.0), window(0, 0, 1.0), window(0, 15, 3.0), window(1, 45, 6.0), window(1, 60, 50.0),
+            window(15, 0, 9.0), window(16, 0, 9.0), window(16, 15, float("nan")), window(2, 0, 4.0, 0)]
+    got = history_deviations(spark.createDataFrame(rows, schemas.STATS_HISTORY)).orderBy("ts").collect()
+    assert [r[3:] for r in got] == [(1.0, None, None, 0, None), (3.0, None, None, 0, None), (6.0, 2.0, 1.0, 2, 4.0), (50.0, None, None, 0, None),
+                                    (9.0, 6.0, 0.0, 1, None), (9.0, 9.0, 0.0, 1, None)]
+
+
+def test_running_device_summaries_equal_the_batch_after_stops(spark, scratch):
+    rng = random.Random(5)
+    rows = [(rng.choice("aaab"), rng.randint(0, 3 * DAY) * 60_000, rng.choice([-1.5, 0.0, 2.0, 1e6])) for _ in range(400)]
+    schema = "key string, ts bigint, value double"
+    # The last start finds nothing new.
+    for number, new in enumerate([rows[:100], rows[100:250], rows[250:], []]):
+        if new:
+            spark.createDataFrame(new, schema).write.parquet(f"{scratch}/points/part={number}")
+        points = spark.readStream.schema(schema).parquet(f"{scratch}/points").select("key", "ts", "value")
+        start_point_totals(points, f"{scratch}/totals", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = {r.key: r for r in point_totals(spark, f"{scratch}/totals").collect()}
+    for want in point_stats(spark.createDataFrame(rows, schema)).collect():
+        assert got[want.key][1:4] == want[1:4] and got[want.key][4:] == pytest.approx(want[4:])
+
+
 def test_reconciliation_lists_missing_windows(spark):
     readings = _readings(spark, [("t", "a", "P", 1.0, 0), ("t", "a", "P", 2.0, 1), ("t", "a", "P", 1.0, 15), ("t", "b", "P", None, 0), ("u", "a", "P", 1.0, 705)])
     zeros = [0.0] * 7
