@@ -175,8 +175,9 @@ def turbine_power_curve(windows: DataFrame, bin_width: float = 0.5) -> DataFrame
     count, and each weighs the same. ``wind_bin`` is the lower end of a bin.
     """
     finite = ~F.isnan("mean") & (F.abs("mean") < float("inf"))
-    value = lambda tag: F.max(F.when(F.col("tag_name") == tag, F.col("mean")))
-    pairs = (windows.where(F.col("tag_name").isin("WindSpeed", "ActivePower") & finite).groupBy("site_id", "asset", "ts")
+    # A filter on tag names would be pushed below the statistics and repeat all rules that resolve them.
+    value = lambda tag: F.max(F.when((F.col("tag_name") == tag) & finite, F.col("mean")))
+    pairs = (windows.groupBy("site_id", "asset", "ts")
              .agg(value("WindSpeed").alias("wind"), value("ActivePower").alias("power")).where("wind is not null and power is not null"))
     wind_bin = F.floor(F.round("wind", 6) / bin_width) * F.lit(bin_width)
     curve = pairs.groupBy("site_id", "asset", wind_bin.alias("wind_bin")).agg(
