@@ -1,6 +1,6 @@
 """Readers with declared schemas for tables, landed files and streams."""
 
-from gridwatch.sources.tables import in_few_splits, read_table, spread_input, table_path
+from gridwatch.sources.tables import aggregation_tasks, in_few_splits, read_table, spread_input, table_path
 from gridwatch.sources.streams import stream_table, stream_metric_log
 
-__all__ = ["in_few_splits", "read_table", "spread_input", "table_path", "stream_table", "stream_metric_log"]
+__all__ = ["aggregation_tasks", "in_few_splits", "read_table", "spread_input", "table_path", "stream_table", "stream_metric_log"]
