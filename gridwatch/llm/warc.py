@@ -33,7 +33,14 @@ _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, pay
 
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder; Hadoop's names for S3 (``s3a://``) are understood too."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+    uri = re.sub("^s3[an]://", "s3://", folder)
+    try:
+        return fs.FileSystem.from_uri(uri)
+    except OSError:
+        if not uri.startswith("s3://") or "?" in uri:
+            raise
+        # Private stores may not tell a bucket's region; the configured one holds then.
+        return fs.S3FileSystem(), uri.removeprefix("s3://").rstrip("/")
 
 
 def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
