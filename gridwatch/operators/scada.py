windowed_text_export: check each SCADA item once

Symptom: Exporting reading lines took far more CPU than parsing the messages does.
Evidence: Spark copied all tag rules and time checks into the filter on rejected items. The generated method grew to 42,802 bytes, and the JVM does not compile methods of more than 8,000.
Fix: Reading time and reject reason are computed once for each item, behind a one-element generator as in payload parsing, and filters only compare the results. One pattern for all rules, without the generator, was tried first and gained almost nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 409 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3103 -> 862 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 183 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 853 -> 450 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 49 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -201,6 +201,10 @@ def normalize_items(items: DataFrame, rules: DataFrame) -> DataFrame:
     The reason is NULL for a kept item, else the first that applies:
     ``topic_segments``, ``unknown_tag``, ``empty_asset``, ``bad_time``.
     ``created_at`` is the publish (ingest) time in whole seconds.
+
+    Time and reason come from a one-element generator. Spark would otherwise
+    copy all tag rules into every filter on them, and such a filter grows too
+    large for the JVM to compile.
     """
     site, table, n_parts = topic_parts(F.col("mqtt_topic"))
     with_rules = attach_rules(items, rules)
@@ -208,11 +212,11 @@ def normalize_items(items: DataFrame, rules: DataFrame) -> DataFrame:
     reason = (F.when(n_parts < 2, "topic_segments")
               .when(F.col("rule_id").isNull(), "unknown_tag")
               .when(F.col("asset") == "", "empty_asset")
-              .when(F.col("rec_date_time").isNull(), "bad_time"))
+              .when(F.col("_rec").isNull(), "bad_time"))
+    checked = F.struct(F.col("_rec").alias("rec_date_time"), reason.alias("reject_reason"))
     return (with_rules.withColumn("site_id", site).withColumn("dest_table", table)
-            .withColumn("rec_date_time", rec)
             .withColumn("created_at", F.unix_seconds("publish_time"))
-            .withColumn("reject_reason", reason))
+            .withColumn("_rec", rec).select("*", F.inline(F.array(checked))).drop("_rec"))
 
 
 def _reading_columns() -> list:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridwatch.functions import day_label, millis_to_timestamp
+from gridwatch.functions import day_label
 from gridwatch.operators import scada as SC
 from gridwatch.operators.stats import summary_aggs
 from gridwatch.operators.timeliness import drift_summary
@@ -113,8 +113,7 @@ def windowed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = F.col("rec_date_time")
     readings = SC.reading_lines(scada_readings(spark, tables_dir)).where(
         (rec >= 0) & (rec < F.lit(253402300800000)))
-    w = F.window(millis_to_timestamp(rec), "15 minutes")
-    labelled = readings.withColumn("_w", w)
+    labelled = SC.with_event_timestamp(readings).withColumn("_w", F.window("event_time", "15 minutes"))
     label = F.concat(F.lit("scada-"), F.date_format("_w.start", "HH:mm"), F.lit("-"), F.date_format("_w.end", "HH:mm"))
     return labelled.select(day_label(F.col("_w.start")).alias("day"), label.alias("window_label"), "line")
 

@@ -101,3 +101,18 @@ def test_scada_layouts_keep_redeliveries(spark, scada):
         [("T1", "Rpm", "14", "192", 1572355860000, 1572355890)] * 2 + [("T1", "State", "stopped", "0", 1572355860000, 1572355890)] * 2
     keys = {tuple(r)[2:] for r in scada_queries.composite_keys(spark, scada).collect() if r.message_id == "m2"}
     assert keys == {("east.I7.DC.Power", "east.I7", "east.DC.Power", "I7.DC.Power")}
+
+
+def test_text_export_leaves_out_what_has_no_tag_or_time(spark, scratch):
+    def batch(*items):
+        return json.dumps({"data": [dict(zip(("t", "ta", "v"), i, strict=True)) for i in items]})
+
+    odd = batch(("1572355800000", "W.T1.Rpm", None), ("0", "W.T1", "1"), ("-1", "W.T1.Rpm", "2"), ("253402300800000", "W.T1.Rpm", "3"),
+                ("253402300799999", "W.T1.Rpm", "4"), (None, "W.T1.Rpm", "5"), ("12.5", "W.T1.Rpm", "6"), ("0", None, "7"), ("0", "W.", "8"))
+    rows = [("m1", "gateway/west/wind", odd), ("m1", "gateway/west/wind", odd), ("m2", None, odd), ("m3", "west", odd),
+            ("m4", "gateway/west/wind", None), ("m5", "gateway/west/wind", "")]
+    spark.createDataFrame([(*r, ts("2019-10-29 13:31:30")) for r in rows], schemas.SCADA_BATCHES).write.parquet(f"{scratch}/scada_batches.parquet")
+    spark.createDataFrame([(1, "W.", "W.")], schemas.TAG_RULES).write.parquet(f"{scratch}/tag_rules.parquet")
+    got = sorted(map(tuple, sink_queries.windowed_text_export(spark, scratch).collect()))
+    assert got == [line for line in (("19700101", "scada-00:00-00:15", " / 0 => 1"), ("20191029", "scada-13:30-13:45", "Rpm / 1572355800000 => "),
+                                     ("99991231", "scada-23:45-00:00", "Rpm / 253402300799999 => 4")) for _ in range(2)]

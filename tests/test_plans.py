@@ -30,6 +30,12 @@ def test_payload_is_parsed_once(spark, tables):
         assert _plan(df).count("from_json(") == 1
 
 
+def test_filters_on_scada_readings_hold_no_tag_rules(spark, tables):
+    plan = _plan(scada_queries.windowed_lines(spark, tables))
+    assert "StartsWith(" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "StartsWith(" in line]
+
+
 def test_scan_reads_only_needed_columns(spark, tables):
     plan = _plan(device_queries.point_stats(spark, tables))
     assert "ReadSchema: struct<time:bigint,dev_id:string,volts:double,amps:double,power_w:double,temp_c:double>" in plan
