@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridwatch.functions import (decimal_text_value, json_number, parse_day_first, with_double_text,
@@ -83,10 +84,11 @@ def test_double_text_matches_shortest_form(spark):
     assert special == ["NaN", "Infinity", "-Infinity", None]
 
 
-def test_order_key_sorts_like_the_pair(spark):
+@pytest.mark.parametrize("by_bytes", [False, True])
+def test_order_key_sorts_like_the_pair(spark, by_bytes):
     rnd = random.Random(5)
     pairs = [(rnd.randint(-10**9, 3 * 10**9), rnd.choice([-2**63, -5, 0, 7, 2**63 - 1, rnd.randint(0, 10**12)]))
              for _ in range(500)]
     df = spark.createDataFrame(pairs, "s long, t long")
-    ordered = [(r.s, r.t) for r in df.orderBy(seconds_then_long(F.col("s"), F.col("t"))).collect()]
+    ordered = [(r.s, r.t) for r in df.orderBy(seconds_then_long(F.col("s"), F.col("t"), by_bytes)).collect()]
     assert ordered == sorted(pairs)

@@ -24,6 +24,11 @@ def test_window_statistics_shuffle_once_with_hash_aggregation(spark, tables):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
+def test_window_statistics_shuffle_one_sum_and_count(spark, tables):
+    plan = _plan(metric_queries.measurement_window_stats(spark, tables))
+    assert "partial_sum(" in plan and "partial_avg(" not in plan
+
+
 def test_payload_is_parsed_once(spark, tables):
     for df in (metric_queries.series_window_stats(spark, tables), metric_queries.metric_readings(spark, tables),
                metric_queries.classify_drift(spark, tables)):

@@ -46,6 +46,16 @@ def test_a_lone_reading_that_is_not_finite_has_no_spread(spark):
     assert len(got) == 2 and all(math.isnan(r.stddev) for r in got)
 
 
+def test_window_stats_of_missing_repeated_and_signed_zero_readings(spark):
+    at = ts("2019-10-29 13:30:10")
+    rows = [(1, None, "d1", at, None), (2, "t1", "d1", at, 0.1), (2, "t1", "d1", at, 0.1), (3, "t1", "d1", at, 0.1),
+            (4, "t1", "d2", at, -0.0), (5, "t1", "d3", None, 1.0)]
+    got = {(r.source_key, r.stream_name): (r["count"], r["mean"], r["sum"]) for r in
+           S.window_stats(spark.createDataFrame(rows, SCHEMA), ("source_key", "stream_name"), order()).collect()}
+    total = 0.1 + 0.1 + 0.1
+    assert got == {(None, "d1"): (0, None, None), ("t1", "d1"): (3, total / 3, total), ("t1", "d2"): (1, 0.0, 0.0)}
+
+
 def test_last_values_are_text(spark):
     df = spark.createDataFrame(READINGS, SCHEMA)
     got = {r.stream_name + str(r.ts)[11:16]: r for r in S.last_values(df, ("source_key", "stream_name"), order()).collect()}
